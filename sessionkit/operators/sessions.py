@@ -25,48 +25,64 @@ KEYS = ("user_id", "category")
 
 
 def session_groups(events: DataFrame, keys=KEYS, time: str = "event_time", gap: int = 300,
-                   slab_s: int = DEFAULT_SLAB_S) -> tuple[DataFrame, DataFrame]:
-    """Return (events with ``_sec``/``_slab``, stitched slab groups with ``_seq``)."""
+                   slab_s: int = DEFAULT_SLAB_S, aggs=()) -> tuple[DataFrame, DataFrame]:
+    """Return (events with ``_sec``/``_slab``, stitched slab groups with ``_seq``).
+
+    ``aggs`` are extra aggregates evaluated over the events of each slab group.
+    """
     keys = list(keys)
     slabbed = with_slab(events, time, gap, slab_s)
     groups = slabbed.groupBy(*keys, "_slab").agg(
         F.min("_sec").alias("_lo"), F.max("_sec").alias("_hi"),
         F.min(time).alias("_first"), F.max(time).alias("_last"),
-        F.count(F.lit(1)).alias("_n"))
+        F.count(F.lit(1)).alias("_n"), *aggs)
     return slabbed, stitch(groups, keys, gap)
 
 
 def gap_session_table(events: DataFrame, keys=KEYS, time: str = "event_time", gap: int = 300,
-                      slab_s: int = DEFAULT_SLAB_S, with_id: bool = False) -> DataFrame:
+                      slab_s: int = DEFAULT_SLAB_S, with_id: bool = False,
+                      aggs=(), merge_aggs=()) -> DataFrame:
     """One row per session: keys, session_start, session_end, n_events, duration_s.
 
     ``duration_s`` is last second - first second + 1, so a single event lasts
-    1 s.  With ``with_id`` a deterministic ``session_id`` is added.
+    1 s.  With ``with_id`` a deterministic ``session_id`` is added.  Extra
+    per-session measures are given as mergeable pairs: ``aggs`` over the
+    events of a slab group and ``merge_aggs`` over a session's groups.
     """
     keys = list(keys)
-    _, groups = session_groups(events, keys, time, gap, slab_s)
+    _, groups = session_groups(events, keys, time, gap, slab_s, aggs)
     out = groups.groupBy(*keys, "_seq").agg(
         F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),
         F.sum("_n").alias("n_events"),
         (F.max("_hi") - F.min("_lo") + 1).alias("duration_s"),
-        F.min("_lo").alias("_lo"))
+        F.min("_lo").alias("_lo"), *merge_aggs)
     if with_id:
         out = out.withColumn("session_id", session_key(keys, F.col("_lo")))
     return out.drop("_seq", "_lo")
 
 
+def slab_session_map(groups: DataFrame, keys=KEYS, id_col: str = "session_id",
+                     start_col: str = "session_start", end_col: str = "session_end",
+                     count_col: str | None = None) -> DataFrame:
+    """One row per (keys, slab) with the id and bounds of the session holding that slab."""
+    keys = list(keys)
+    per_session = Window.partitionBy(*keys, "_seq")
+    cols = [*keys, "_slab",
+            session_key(keys, F.min("_lo").over(per_session)).alias(id_col),
+            F.min("_first").over(per_session).alias(start_col),
+            F.max("_last").over(per_session).alias(end_col)]
+    if count_col:
+        cols.append(F.sum("_n").over(per_session).alias(count_col))
+    return groups.select(*cols)
+
+
 def label_gap_sessions(events: DataFrame, keys=KEYS, time: str = "event_time", gap: int = 300,
                        slab_s: int = DEFAULT_SLAB_S, id_col: str = "session_id",
                        start_col: str = "session_start", end_col: str = "session_end") -> DataFrame:
     """Add the session id and bounds to every event row (repeats included)."""
     keys = list(keys)
     slabbed, groups = session_groups(events, keys, time, gap, slab_s)
-    per_session = Window.partitionBy(*keys, "_seq")
-    mapping = groups.select(
-        *keys, "_slab",
-        session_key(keys, F.min("_lo").over(per_session)).alias(id_col),
-        F.min("_first").over(per_session).alias(start_col),
-        F.max("_last").over(per_session).alias(end_col))
+    mapping = slab_session_map(groups, keys, id_col, start_col, end_col)
     return slabbed.join(mapping, [*keys, "_slab"]).drop("_sec", "_slab")
 
 

@@ -5,15 +5,20 @@ epoch second) and ``sessions`` (one row per 300-second gap session), the
 textbook lag/running-sum formulation that the Spark plans must agree with.
 """
 
-EVENTS_CTE = """ev AS (
+def events_cte(source: str = "shop_events", name: str = "ev") -> str:
+    return f"""{name} AS (
   SELECT *, CAST(floor(epoch_us(event_time) / 1000000) AS BIGINT) AS sec
-  FROM shop_events
+  FROM {source}
   WHERE user_id IS NOT NULL AND category IS NOT NULL AND event_time IS NOT NULL
 )"""
 
 
-def sessions_cte(gap: int = 300) -> str:
-    return EVENTS_CTE + f""",
+EVENTS_CTE = events_cte()
+
+
+def sessions_cte(gap: int = 300, source: str = "shop_events", suffix: str = "") -> str:
+    """CTEs ev, flagged, numbered and sessions (each name followed by ``suffix``)."""
+    body = events_cte(source) + f""",
 flagged AS (
   SELECT *, CASE WHEN sec - lag(sec) OVER (PARTITION BY user_id, category
                                            ORDER BY event_time, event_id) <= {gap}
@@ -28,6 +33,11 @@ flagged AS (
          count(*) AS n_events, max(sec) - min(sec) + 1 AS duration_s, min(sec) AS start_sec
   FROM numbered GROUP BY user_id, category, seq
 )"""
+    if suffix:
+        for name in ("flagged", "numbered", "sessions"):
+            body = body.replace(name, name + suffix)
+        body = body.replace("ev AS (", f"ev{suffix} AS (").replace("FROM ev\n", f"FROM ev{suffix}\n")
+    return body
 
 
 SESSIONS_300 = sessions_cte(300)

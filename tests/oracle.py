@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -18,6 +19,15 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _plain(v):
+    if isinstance(v, datetime.datetime):
+        ts = pd.Timestamp(v)
+        return ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo else ts
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v)
+    return v
+
+
 def _normalize(df: pd.DataFrame) -> pd.DataFrame:
     df = df.copy()
     for c in df.columns:
@@ -27,7 +37,7 @@ def _normalize(df: pd.DataFrame) -> pd.DataFrame:
         elif pd.api.types.is_datetime64_any_dtype(s):
             df[c] = s.astype("datetime64[us]")
         elif s.dtype == object:
-            df[c] = s.map(lambda v: v.isoformat() if hasattr(v, "isoformat") else v)
+            df[c] = s.map(_plain)
     return df
 
 
