@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from sessionkit.plans import ingest, jobs, products, quality, sessions, stats, traffic
+from sessionkit.plans import incremental, ingest, jobs, products, quality, sessions, stats, traffic
 from tests import oracle
 
 CASES = {
@@ -64,6 +64,10 @@ CASES = {
     "gap_session_stats_job": (jobs.gap_session_stats_job, jobs.GAP_SESSION_STATS_JOB_SQL),
     "session_report_job": (jobs.session_report_job, jobs.SESSION_REPORT_JOB_SQL),
     "csv_to_session_report_job": (jobs.csv_to_session_report_job, jobs.CSV_TO_SESSION_REPORT_JOB_SQL),
+    "sessions_upsert_from_events": (incremental.sessions_upsert_from_events,
+                                    incremental.SESSIONS_UPSERT_FROM_EVENTS_SQL),
+    "incremental_session_batches": (incremental.incremental_session_batches,
+                                    incremental.INCREMENTAL_SESSION_BATCHES_SQL),
 }
 
 FOLDERS = [f for f in os.environ.get("SESSIONKIT_TEST_FOLDERS", "sf0.01,odd").split(",") if f]
