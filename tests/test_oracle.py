@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from sessionkit.plans import incremental, ingest, jobs, products, quality, sessions, stats, traffic
+from sessionkit.plans import behaviour, incremental, ingest, jobs, products, quality, sessions, stats, traffic
 from tests import oracle
 
 CASES = {
@@ -68,6 +68,8 @@ CASES = {
                                     incremental.SESSIONS_UPSERT_FROM_EVENTS_SQL),
     "incremental_session_batches": (incremental.incremental_session_batches,
                                     incremental.INCREMENTAL_SESSION_BATCHES_SQL),
+    "session_funnel": (behaviour.session_funnel, behaviour.SESSION_FUNNEL_SQL),
+    "product_co_view_pairs": (behaviour.product_co_view_pairs, behaviour.PRODUCT_CO_VIEW_PAIRS_SQL),
 }
 
 FOLDERS = [f for f in os.environ.get("SESSIONKIT_TEST_FOLDERS", "sf0.01,odd").split(",") if f]
