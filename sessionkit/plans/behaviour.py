@@ -241,7 +241,11 @@ def _pipeline(label: str = "label", weight: str = "weight"):
 
 
 def _balanced(labelled: DataFrame) -> DataFrame:
-    """Weight classes so both count equally (the labelled set over-samples bots)."""
+    """Weight classes so both count equally (the labelled set over-samples bots).
+
+    Called on each training set separately, so no held-out label shapes the
+    weights of the model that scores it.
+    """
     counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     total = sum(counts.values())
     w = {k: total / (2.0 * v) for k, v in counts.items()}
@@ -262,7 +266,7 @@ def score_bots(features: DataFrame, labels: DataFrame, folds: int = 5) -> DataFr
     features = features.checkpoint(eager=True)
     lab = (features.join(labels.select("user_id", F.col("is_bot").cast("double").alias("label")), "user_id")
            .withColumn("_fold", F.pmod(F.xxhash64("user_id"), F.lit(folds))))
-    lab = _balanced(lab).checkpoint(eager=True)
+    lab = lab.checkpoint(eager=True)
     unlabelled = features.join(labels.select("user_id"), "user_id", "left_anti")
     prob = vector_to_array("_prob")[1]
     parts = []
@@ -270,10 +274,10 @@ def score_bots(features: DataFrame, labels: DataFrame, folds: int = 5) -> DataFr
         train = lab.where(F.col("_fold") != k)
         if train.select("label").distinct().count() < 2:
             continue
-        model = _pipeline().fit(train)
+        model = _pipeline().fit(_balanced(train))
         parts.append(model.transform(lab.where(F.col("_fold") == k))
                      .select("user_id", prob.alias("bot_score"), F.col("label").cast("int").alias("is_bot")))
-    model = _pipeline().fit(lab)
+    model = _pipeline().fit(_balanced(lab))
     parts.append(model.transform(unlabelled).select("user_id", prob.alias("bot_score"),
                                                     F.lit(None).cast("int").alias("is_bot")))
     out = parts[0]
