@@ -146,3 +146,35 @@ def read_event_csv(spark: SparkSession, root: str) -> DataFrame:
 
 def _local_root(root: str) -> str:
     return root[len("file:"):] if root.startswith("file:") else root
+
+
+EXPORT_SCHEMA = "category string, product string, userId string, eventTime string, eventType string"
+
+
+def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read headered CSV exports with Spark's CSV source, split across tasks.
+
+    Unlike :func:`read_event_csv` this does not keep line numbers, so large
+    files are split into many tasks.  Fields bind by position to the export
+    header; values stay text (see :func:`bind_csv_events` for typing).
+    """
+    rows = (spark.read.schema(EXPORT_SCHEMA)
+            .options(header="true", quote='"', escape='"', mode="PERMISSIVE", multiLine="false",
+                     ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+            .csv(path))
+    header = F.lit(True)
+    for name in HEADER_FIELDS:
+        header = header & (F.col(name) == name)
+    return rows.where(~F.coalesce(header, F.lit(False)))
+
+
+def bind_csv_events(rows: DataFrame) -> DataFrame:
+    """Type export rows into the session schema; rows without user, category or a
+    real ``yyyy-MM-dd HH:mm:ss`` time are dropped."""
+    t = F.col("eventTime")
+    parsed = F.when(t.rlike(TIME_SHAPE), utc_time(t))
+    typed = rows.select(
+        F.col("category"), F.col("product"), F.col("userId").alias("user_id"),
+        parsed.alias("event_time"), F.col("eventType").alias("event_type"))
+    return typed.where(F.col("user_id").isNotNull() & (F.col("user_id") != "")
+                       & F.col("category").isNotNull() & F.col("event_time").isNotNull())

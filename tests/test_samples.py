@@ -202,3 +202,29 @@ def test_merge_intervals_matches_events_as_points(spark):
     want = sorted((u, c, s, n) for _, u, c, s, _, n, _ in EXPECTED_SESSIONS)
     assert got == want
     assert merged.where(epoch_second("session_end") < epoch_second("session_start")).count() == 0
+
+
+def test_csv_exports_read_split_and_typed(spark, scratch):
+    import os
+    from sessionkit.sources.landing import bind_csv_events, read_events_csv
+    # made-up export lines: a quoted comma, doubled quotes, a repeated header, a bad time
+    text = ("category,product,userId,eventTime,eventType\n"
+            'book,"Pen, blue",u1,2026-03-02 10:00:00,page_view\n'
+            'book,"The ""Best"" Pen",u1,2026-03-02 10:01:00,purchase\n'
+            "category,product,userId,eventTime,eventType\n"
+            "book,x,u2,2026-02-30 10:00:00,page_view\n")
+    with open(os.path.join(scratch, "a.csv"), "w") as f:
+        f.write(text)
+    rows = read_events_csv(spark, scratch)
+    assert rows.count() == 3
+    typed = sorted(r.product for r in bind_csv_events(rows).collect())
+    assert typed == ["Pen, blue", 'The "Best" Pen']
+
+
+def test_nested_parts_flatten_to_the_same_rows(spark):
+    ev = samples.parity(spark)
+    parts = collect_sessions(ev, part_s=60)
+    assert parts.count() > collect_sessions(ev).count()
+    flat = flatten_sessions(parts).select("event_id", "session_id")
+    direct = label_gap_sessions(ev).select("event_id", "session_id")
+    assert sorted(flat.collect()) == sorted(direct.collect())
