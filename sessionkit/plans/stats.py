@@ -12,6 +12,7 @@ from sessionkit.plans.sql import SESSIONS_300
 
 
 def sessions_300(spark: SparkSession, base_dir: str, aggs=(), merge_aggs=()) -> DataFrame:
+    """The 300-second gap session table, optionally with extra mergeable per-session measures."""
     return gap_session_table(session_events(spark, base_dir), aggs=aggs, merge_aggs=merge_aggs)
 
 
