@@ -82,7 +82,7 @@ SESSIONS_UPSERT_FROM_EVENTS_SQL = """WITH iv AS (
                  THEN 0 ELSE 1 END AS is_new FROM f
 ), numbered AS (
   SELECT *, sum(is_new) OVER (PARTITION BY user_id, category ORDER BY s0, s1
-                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS seq FROM flagged
+                              RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS seq FROM flagged
 )
 SELECT user_id, category, min(s) AS session_start, max(e) AS session_end, CAST(sum(n_events) AS BIGINT) AS n_events
 FROM numbered GROUP BY user_id, category, seq"""

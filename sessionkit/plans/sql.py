@@ -3,6 +3,8 @@
 ``SESSIONS_300`` defines the CTEs ``ev`` (bindable events with their whole
 epoch second) and ``sessions`` (one row per 300-second gap session), the
 textbook lag/running-sum formulation that the Spark plans must agree with.
+Running sums use a RANGE frame so that repeated deliveries (peers in the
+order) share one session whatever order the engine gives them.
 """
 
 def events_cte(source: str = "shop_events", name: str = "ev") -> str:
@@ -26,7 +28,7 @@ flagged AS (
   FROM ev
 ), numbered AS (
   SELECT *, sum(is_new) OVER (PARTITION BY user_id, category ORDER BY event_time, event_id
-                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS seq
+                              RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS seq
   FROM flagged
 ), sessions AS (
   SELECT user_id, category, seq, min(event_time) AS session_start, max(event_time) AS session_end,
