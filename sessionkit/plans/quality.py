@@ -196,3 +196,20 @@ FROM sessions_e e JOIN sessions_f f
  AND f.session_start <= e.session_start AND f.session_end >= e.session_end
 WHERE NOT (f.session_start = e.session_start AND f.session_end = e.session_end
            AND f.n_events = e.n_events)""")
+
+
+def canonical_category_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gap sessions keyed by the canonical category, so spelling variants share sessions.
+
+    The category is trimmed of edge white space and lower-cased before
+    binding; otherwise sessions follow the 300-second gap rule.
+    """
+    ev = shop_events(spark, base_dir).withColumn("category", canonical_category("category"))
+    return gap_session_table(bind_events(ev)).select(
+        "user_id", "category", "session_start", "session_end", "n_events", "duration_s")
+
+
+CANONICAL_CATEGORY_SESSIONS_SQL = ("WITH canon AS (SELECT * REPLACE (lower(regexp_replace(category, "
+                                   "'^\\s+|\\s+$', '', 'g')) AS category) FROM shop_events), "
+                                   + sessions_cte(300, "canon") + """
+SELECT user_id, category, session_start, session_end, n_events, duration_s FROM sessions""")
