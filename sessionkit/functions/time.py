@@ -25,3 +25,17 @@ def hour_start(ts: Column | str, hours: int = 1) -> Column:
     """Start of the whole UTC hour (or block of ``hours``) holding the instant."""
     size = 3600 * hours
     return F.timestamp_seconds(floor_div(epoch_second(ts), size) * size)
+
+
+def parse_utc(text: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Instant of wall-clock text in UTC whatever the session time zone; null when invalid.
+
+    The offset is appended to the text so the parser never applies the
+    session zone.
+    """
+    return F.try_to_timestamp(F.concat(text, F.lit("+00:00")), F.lit(fmt + "XXX"))
+
+
+def utc_instant(text: str) -> Column:
+    """The instant of a ``yyyy-MM-dd HH:mm:ss`` wall-clock text read as UTC."""
+    return parse_utc(F.lit(text))

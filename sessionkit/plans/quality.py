@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sessionkit.functions.time import epoch_second, floor_div, utc_date
+from sessionkit.functions.time import epoch_second, floor_div, utc_date, utc_instant
 from sessionkit.operators.intervals import slab_width
 from sessionkit.operators.sessions import gap_session_table, session_groups, slab_session_map
 from sessionkit.plans.common import shop_events
@@ -167,7 +167,7 @@ def revised_sessions(events: DataFrame, cutoff: str, gap: int = 300) -> DataFram
     start), since that start is itself an event of the final sessionization.
     """
     keys = ["user_id", "category"]
-    early_rows = events.where(F.col("received_time") < F.to_timestamp(F.lit(cutoff)))
+    early_rows = events.where(F.col("received_time") < utc_instant(cutoff))
     early = gap_session_table(early_rows, gap=gap)
     _, groups = session_groups(events, keys, "event_time", gap)
     final = slab_session_map(groups, keys, "_fid", "final_start", "final_end", "_fn")

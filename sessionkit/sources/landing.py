@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionkit.functions.time import parse_utc
+
 HEADER = "category,product,userId,eventTime,eventType"
 HEADER_FIELDS = ["category", "product", "userId", "eventTime", "eventType"]
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -48,7 +50,7 @@ def is_quoted(field: Column) -> Column:
 
 def utc_time(text: Column, fmt: str = TIME_FORMAT) -> Column:
     """Parse wall-clock text as a UTC instant; null when it is not a real time."""
-    return F.to_utc_timestamp(F.try_to_timestamp(text, F.lit(fmt)), F.current_timezone())
+    return parse_utc(text, fmt)
 
 
 def tokenized(lines: DataFrame, line: str = "line") -> DataFrame:
