@@ -117,13 +117,13 @@ SELECT category, count(*) FILTER (WHERE total_s < 60) AS users_low,
 FROM per_user GROUP BY category"""
 
 
-def time_bands_reference(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Event-weighted user totals cut at 60 and 90 seconds, under the original column names."""
+def time_bands_event_weighted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users per category by event-weighted total, cut at 60 and 90 s (less_1_min, from_1_to_1_5_min, more_5_min)."""
     per_user = time_spent_by_user(sessions_300(spark, base_dir), weight="event")
     return bands(per_user, (60, 90), ("less_1_min", "from_1_to_1_5_min", "more_5_min"))
 
 
-TIME_BANDS_REFERENCE_SQL = "WITH " + SESSIONS_300 + """, per_user AS (
+TIME_BANDS_EVENT_WEIGHTED_SQL = "WITH " + SESSIONS_300 + """, per_user AS (
   SELECT category, user_id, sum(duration_s * n_events) AS total_s
   FROM sessions GROUP BY category, user_id
 )

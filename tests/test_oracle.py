@@ -26,7 +26,7 @@ CASES = {
                                        stats.MEDIAN_DURATION_EVENT_WEIGHTED_SQL),
     "user_time_spent": (stats.user_time_spent, stats.USER_TIME_SPENT_SQL),
     "time_bands": (stats.time_bands, stats.TIME_BANDS_SQL),
-    "time_bands_reference": (stats.time_bands_reference, stats.TIME_BANDS_REFERENCE_SQL),
+    "time_bands_event_weighted": (stats.time_bands_event_weighted, stats.TIME_BANDS_EVENT_WEIGHTED_SQL),
     "sessions_per_day": (stats.sessions_per_day, stats.SESSIONS_PER_DAY_SQL),
     "session_length_histogram": (stats.session_length_histogram, stats.SESSION_LENGTH_HISTOGRAM_SQL),
     "bounce_rate_by_category": (stats.bounce_rate_by_category, stats.BOUNCE_RATE_BY_CATEGORY_SQL),
