@@ -121,6 +121,15 @@ def collect_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return nest_sessions(session_events(spark, base_dir))
 
 
+COLLECT_SESSIONS_SQL = "WITH " + sessions_cte(300) + """
+SELECT s.user_id, s.category, s.session_start, s.session_end, s.n_events,
+       list({'event_id': n.event_id, 'product': n.product, 'event_type': n.event_type,
+             'event_time': n.event_time}
+            ORDER BY n.event_time, n.event_id, n.product NULLS FIRST, n.event_type NULLS FIRST) AS events
+FROM sessions s JOIN numbered n USING (user_id, category, seq)
+GROUP BY s.user_id, s.category, s.seq, s.session_start, s.session_end, s.n_events"""
+
+
 def flatten_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nested sessions turned back into one row per event with session id and bounds."""
     flat = unnest_sessions(nest_sessions(session_events(spark, base_dir)))
