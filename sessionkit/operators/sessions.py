@@ -115,15 +115,16 @@ def interleaved_session_numbers(events: DataFrame, keys=KEYS, user: str = "user_
     sessions: A, B, A within the gap give numbers 1, 2, 2.  Returns one row
     per (keys, number) with its bounds and row count.
 
-    Each session start gets its global rank (see ``global_row_number``); an
-    event's number is the greatest rank of a start of its user at or before
+    Each session's first (time, tiebreak) is carried through the slab groups
+    (no event is labelled for it) and gets its global rank (see
+    ``global_row_number``); an event's number is the greatest rank of a start of its user at or before
     it, found per (user, slab) with a running max and carried across slabs
     from a per-user table with one row per slab.
     """
     keys = list(keys)
-    labelled = label_gap_sessions(events, keys, time, gap, slab_s, id_col="_sid")
     first = F.min(F.struct(F.col(time).alias("t"), F.col(tiebreak).alias("e")))
-    starts = (labelled.groupBy(*keys, "_sid").agg(first.alias("_k"))
+    _, groups = session_groups(events, keys, time, gap, slab_s, aggs=[first.alias("_fk")])
+    starts = (groups.groupBy(*keys, "_seq").agg(F.min("_fk").alias("_k"))
               .select(user, F.col("_k.t").alias("_t"), F.col("_k.e").alias("_e")))
     ranked = global_row_number(starts, [user, "_t", "_e"], "_rank")
     ranked = with_slab(ranked, "_t", gap, slab_s)
