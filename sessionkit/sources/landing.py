@@ -124,7 +124,7 @@ def ingest_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def file_lines(files: DataFrame, root: str) -> DataFrame:
     """Physical lines of whole-text files: file name relative to ``root``, 1-based number, text."""
     prefix = root.rstrip("/") + "/"
-    path = F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
+    path = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", ""))
     rel = F.when(path.startswith(prefix), path.substr(F.lit(len(prefix) + 1), F.length(path)))
     rel = F.coalesce(rel, path)
     parts = files.select(rel.alias("file_name"), F.posexplode(F.split("value", "\n")).alias("_pos", "line"))
