@@ -93,11 +93,17 @@ SELECT category, step, event_type, sessions FROM (
   UNION ALL SELECT category, 4, 'purchase', count(t4) FROM d GROUP BY category)"""
 
 
-def co_view_pairs(events: DataFrame, min_sessions: int = 5, gap: int = 300) -> DataFrame:
+def co_view_pairs(events: DataFrame, min_sessions: int = 5, gap: int = 300,
+                  wide_session: int = 64, buckets: int = 8) -> DataFrame:
     """Unordered pairs of products viewed in the same gap session, by session count.
 
     A pair can reach ``min_sessions`` only if both products do, so products
     viewed in fewer sessions are dropped before pairing; the count stays exact.
+    Sessions viewing at least ``wide_session`` products (a guest account's
+    session can view a whole category) are salted: each product falls in one
+    of ``buckets`` buckets and its row is repeated once per bucket on the
+    other side, so the pairs of one session meet under buckets**2 different
+    join keys instead of one, each pair exactly once.
     """
     keys = list(KEYS)
     slabbed, groups = session_groups(events, keys, "event_time", gap)
@@ -107,9 +113,18 @@ def co_view_pairs(events: DataFrame, min_sessions: int = 5, gap: int = 300) -> D
              .join(mapping, [*keys, "_slab"]).select("_sid", "product").distinct())
     support = views.groupBy("product").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_sessions)
     frequent = views.join(support.select("product"), "product", "left_semi")
-    a = frequent.select("_sid", F.col("product").alias("product_a"))
-    b = frequent.select("_sid", F.col("product").alias("product_b"))
-    pairs = a.join(b, "_sid").where(F.col("product_a") < F.col("product_b"))
+    width = frequent.groupBy("_sid").agg(F.count(F.lit(1)).alias("_w"))
+    frequent = frequent.join(width, "_sid")
+    wide = F.col("_w") >= wide_session
+    bucket = F.pmod(F.xxhash64("product"), F.lit(buckets)).cast("int")
+    every = F.sequence(F.lit(0), F.lit(buckets - 1))
+    a = frequent.select("_sid", F.col("product").alias("product_a"),
+                        F.when(wide, bucket).otherwise(0).alias("_k1"),
+                        F.explode(F.when(wide, every).otherwise(F.array(F.lit(0)))).alias("_k2"))
+    b = frequent.select("_sid", F.col("product").alias("product_b"),
+                        F.explode(F.when(wide, every).otherwise(F.array(F.lit(0)))).alias("_k1"),
+                        F.when(wide, bucket).otherwise(0).alias("_k2"))
+    pairs = a.join(b, ["_sid", "_k1", "_k2"]).where(F.col("product_a") < F.col("product_b"))
     return (pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("sessions"))
             .where(F.col("sessions") >= min_sessions))
 

@@ -89,3 +89,13 @@ def test_segments_cover_every_user_once(spark, data_root):
     assert {r.segment for r in rows} <= set(range(4))
     again = {r.user_id: r.segment for r in behaviour.user_segments(spark, base).collect()}
     assert all(again[r.user_id] == r.segment for r in rows)
+
+
+def test_salted_co_view_pairs_equal_unsalted(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    from sessionkit.plans.common import session_events
+    ev = session_events(spark, base)
+    plain = behaviour.co_view_pairs(ev, wide_session=10**9)
+    salted = behaviour.co_view_pairs(ev, wide_session=2, buckets=5)
+    assert sorted(plain.collect()) == sorted(salted.collect())
+    assert plain.count() > 0
