@@ -170,11 +170,12 @@ def transition_rank(transitions: DataFrame, damping: float = 0.85, tol: float =
     for i in range(max_iter):
         contrib = (norm.join(ranks.withColumnRenamed("product", "src"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("_c")))
-        moved = contrib.agg(F.sum("_c")).first()[0] or 0.0
-        base = (1.0 - damping * moved) / n
-        new = (nodes.join(contrib.withColumnRenamed("dst", "product"), "product", "left")
-               .select("product", (F.lit(damping) * F.coalesce("_c", F.lit(0.0)) + F.lit(base)).alias("rank"))
-               .checkpoint(eager=True))
+        # rank that followed edges; the rest (teleport and dangling mass) is spread evenly
+        followed = (nodes.join(contrib.withColumnRenamed("dst", "product"), "product", "left")
+                    .select("product", (F.lit(damping) * F.coalesce("_c", F.lit(0.0))).alias("_y"))
+                    .checkpoint(eager=True))
+        spread = (1.0 - (followed.agg(F.sum("_y")).first()[0] or 0.0)) / n
+        new = followed.select("product", (F.col("_y") + F.lit(spread)).alias("rank"))
         if (i + 1) % check_every == 0:
             change = (new.join(ranks.withColumnRenamed("rank", "_old"), "product")
                       .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("_old"))).first()[0])
