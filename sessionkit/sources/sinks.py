@@ -46,7 +46,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   replace_partitions: bool = False) -> None:
     """Write Parquet, replacing earlier output; with ``replace_partitions`` only
-    the partitions present in ``df`` are replaced."""
+    the partitions present in ``df`` are replaced.
+
+    Partitioned writes are rebalanced on the partition columns first, so that
+    adaptive execution gives each output partition a few advisory-sized files
+    (splitting large dates over several tasks) instead of one file per task
+    and partition.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
