@@ -71,6 +71,8 @@ CASES = {
     "session_funnel": (behaviour.session_funnel, behaviour.SESSION_FUNNEL_SQL),
     "product_co_view_pairs": (behaviour.product_co_view_pairs, behaviour.PRODUCT_CO_VIEW_PAIRS_SQL),
     "canonical_category_sessions": (quality.canonical_category_sessions, quality.CANONICAL_CATEGORY_SESSIONS_SQL),
+    "catalog_normalized_top_products": (products.catalog_normalized_top_products,
+                                        products.CATALOG_NORMALIZED_TOP_PRODUCTS_SQL),
 }
 
 FOLDERS = [f for f in os.environ.get("SESSIONKIT_TEST_FOLDERS", "sf0.01,odd").split(",") if f]
