@@ -87,12 +87,45 @@ def start_updates(aggregated: DataFrame, checkpoint: str, sink: str) -> Streamin
             .foreachBatch(_batch_writer(sink)).start())
 
 
-def latest_rows(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
-    """The current table of an update-mode sink: each key's row from its latest batch."""
-    updates = spark.read.parquet(sink)
+def _latest(updates: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in updates.columns if c not in keys and c != "batch_id"]
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"),
+                                        F.max("batch_id").alias("batch_id"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], "batch_id")
+
+
+def latest_rows(spark: SparkSession, sink: str, keys: list[str], snapshot: str | None = None) -> DataFrame:
+    """The current table of an update-mode sink: each key's row from its latest batch.
+
+    With ``snapshot`` (written by :func:`compact_updates`) only batches newer
+    than the snapshot are read from the sink (the batch id is a partition
+    column, so older folders are pruned).
+    """
+    updates = spark.read.parquet(sink)
+    if snapshot:
+        snap = spark.read.parquet(snapshot)
+        upto = snap.agg(F.max("batch_id")).first()[0]
+        if upto is not None:
+            updates = updates.where(F.col("batch_id") > upto)
+        updates = updates.unionByName(snap.select(*updates.columns))
+    return _latest(updates, keys).drop("batch_id")
+
+
+def compact_updates(spark: SparkSession, sink: str, keys: list[str], snapshot: str,
+                    previous: str | None = None) -> None:
+    """Write the sink's current table, with each row's batch id, as a snapshot.
+
+    ``previous`` is an earlier snapshot to start from; the new snapshot must
+    be a different folder.  Batch folders are left in place.
+    """
+    updates = spark.read.parquet(sink)
+    if previous:
+        prev = spark.read.parquet(previous)
+        upto = prev.agg(F.max("batch_id")).first()[0]
+        if upto is not None:
+            updates = updates.where(F.col("batch_id") > upto)
+        updates = updates.unionByName(prev.select(*updates.columns))
+    _latest(updates, keys).write.mode("overwrite").parquet(snapshot)
 
 
 def hourly_count_stream(events: DataFrame, lateness: str = "2 hours") -> DataFrame:

@@ -49,13 +49,19 @@ def test_stream_user_totals_survive_restart(spark, scratch):
     batches = [[(i, f"u{i % 3}", "A", "purchase" if i % 4 == 0 else "page_view", i * 10, i * 10 + 1)
                 for i in range(b * 10, b * 10 + 10)] for b in range(3)]
     source, checkpoint, sink = (os.path.join(scratch, d) for d in ("source", "checkpoint", "sink"))
+    snapshot = os.path.join(scratch, "snapshot")
     for i, rows in enumerate(batches):
         _frame(spark, rows).coalesce(1).write.parquet(os.path.join(source, f"b{i}"))
         q = jobs.start_updates(jobs.user_total_stream(jobs.read_event_stream(spark, os.path.join(source, "*"))),
                                checkpoint, sink)
         q.processAllAvailable()
         q.stop()
+        if i == 1:
+            jobs.compact_updates(spark, sink, ["user_id"], snapshot)
     got = {r.user_id: (r.events, r.purchases) for r in jobs.latest_rows(spark, sink, ["user_id"]).collect()}
+    compacted = {r.user_id: (r.events, r.purchases)
+                 for r in jobs.latest_rows(spark, sink, ["user_id"], snapshot=snapshot).collect()}
+    assert compacted == got
     flat = [r for b in batches for r in b]
     want = {}
     for eid, u, c, et, t, r in flat:
