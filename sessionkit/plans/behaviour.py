@@ -373,3 +373,23 @@ def segment_users(events: DataFrame, k: int = 4, seed: int = 7, gap: int = 300)
 def user_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Behaviour segments of visitors from their gap-session statistics."""
     return segment_users(session_events(spark, base_dir))
+
+
+def bot_filtered_session_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The session report (median, time bands, top products) without visitors scored as bots.
+
+    Scores come from :func:`score_bots` and are written under ``out_dir``
+    with the report; the events of users predicted to be scripted clients
+    are removed by an anti join before sessionizing, since their traffic
+    skews medians and product totals.
+    """
+    from sessionkit.plans.jobs import report_from_events
+    from sessionkit.sources.events import bind_events
+
+    out = run_folder(spark, "bot_filtered_report", out_dir)
+    raw = shop_events(spark, base_dir)
+    scored = score_bots(user_features(raw), read_table(spark, base_dir, "bot_reviews"))
+    scored.write.mode("overwrite").parquet(f"{out}/scores")
+    bots = spark.read.parquet(f"{out}/scores").where(F.col("is_bot_pred") == 1).select("user_id")
+    humans = raw.join(bots, "user_id", "left_anti")
+    return report_from_events(spark, bind_events(humans), humans, f"{out}/report")

@@ -99,3 +99,20 @@ def test_salted_co_view_pairs_equal_unsalted(spark, data_root):
     salted = behaviour.co_view_pairs(ev, wide_session=2, buckets=5)
     assert sorted(plain.collect()) == sorted(salted.collect())
     assert plain.count() > 0
+
+
+def test_bot_filtered_report_leaves_predicted_bots_out(spark, data_root, scratch):
+    base = os.path.join(data_root, "sf0.01")
+    report = behaviour.bot_filtered_session_report(spark, base, scratch)
+    bots = {r.user_id for r in spark.read.parquet(os.path.join(scratch, "scores"))
+            .where("is_bot_pred = 1").collect()}
+    ev = shop_events(spark, base).where(F.col("user_id").isNotNull() & F.col("category").isNotNull()
+                                        & F.col("event_time").isNotNull())
+    users = {}
+    for r in ev.select("category", "user_id").distinct().collect():
+        if r.user_id not in bots:
+            users[r.category] = users.get(r.category, 0) + 1
+    bands = {}
+    for r in report.where(F.col("metric").startswith("users_")).collect():
+        bands[r.category] = bands.get(r.category, 0) + r.value
+    assert bands == users
