@@ -34,17 +34,13 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
     first = docs.withColumns({
         "_words": F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, BLANK_RUN)),
         "_lines": lines,
-        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long")})
+        "_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long")})
     n = F.size("_words")
     low = F.pow(F.lit(2), F.ceil(F.log2(n + 1))).cast("long") - 1
     # the last two windows lack words and so equal no other
     window = F.transform("_words", lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)))
     marked = _let(low, lambda m: F.transform(window, lambda h, i: h.bitwiseAND(F.bitwise_not(m)).bitwiseOR(i.cast("long"))))
     second = first.withColumns({
-        "n_words": n.cast("long"),
-        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
-        "n_lines": F.size("_lines").cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "_low": low,
         "_marked": F.sort_array(marked)})
 
@@ -55,7 +51,12 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
 
     places = F.transform(F.filter("_marked", repeated), lambda x: x.bitwiseAND(F.col("_low")))
     covered = F.array_distinct(F.flatten(F.transform(places, lambda p: F.array(p, p + 1, p + 2))))
-    return second.withColumn("n_repeat_words", F.size(covered).cast("long")).drop("_words", "_lines", "_low", "_marked")
+    counts = {"n_words": n, "word_chars": F.length(F.array_join("_words", "")), "n_symbols": F.col("_symbols"),
+              "n_lines": F.size("_lines"), "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
+              "n_repeat_words": F.size(covered)}
+    # inline() makes one row of the counts; filters on them stay above it instead of repeating the expressions
+    return second.select(*[F.col(f"`{c}`") for c in docs.columns if c not in counts],
+                         F.inline(F.array(F.struct(*[c.cast("long").alias(name) for name, c in counts.items()]))))
 
 
 def _vote(good: Column, bad: Column) -> Column:
