@@ -25,13 +25,15 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionkit.llm.common import documents, materialized
+from sessionkit.llm.common import documents, materialized, slices
 from sessionkit.llm.seating import draw_tables
 
 #: A word is frequent if it is at least this share of the training tokens, so there are at most 20,000.
 FREQUENT = 1 / 20_000
 #: Occurrences per bucket; bounds a task's memory.
-BUCKET = 3_000_000
+BUCKET = 2_500_000
+#: Text bytes turned into occurrences at a time.
+BLOCK_BYTES = 10 << 20
 OTHER, BEGIN, OWN = 0, 1, 2  # context numbers: shared, beginning of text, first frequent word
 END = b""  # no word is empty
 
@@ -163,7 +165,7 @@ class Bucket:
 def _vocabulary(rows: DataFrame, seed: int) -> Model:
     """Counts every word of the training texts; only frequent ones reach the driver."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "text", BLOCK_BYTES):
             learn = batch.filter(batch["learn"])
             if learn.num_rows:
                 distinct, place, _ = tokens(learn["text"])
@@ -182,9 +184,7 @@ def _spread(rows: DataFrame, model: Model, buckets: int) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=1).compress
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in slices(batches, "text", BLOCK_BYTES):
             distinct, place, sizes = tokens(batch["text"])
             own = np.array([frequent.get(w, -1) for w in distinct], np.int64)
             before = np.where(own[place] < 0, OTHER, own[place] + OWN)
