@@ -34,6 +34,8 @@ FREQUENT = 1 / 20_000
 BUCKET = 2_500_000
 #: Text bytes turned into occurrences at a time.
 BLOCK_BYTES = 10 << 20
+#: What a bucket adds to one text.
+SUMS = np.dtype([("row", "<i4"), ("tokens", "<i4"), ("known", "<i4"), ("base", "<f8"), ("score", "<f4")])
 OTHER, BEGIN, OWN = 0, 1, 2  # context numbers: shared, beginning of text, first frequent word
 END = b""  # no word is empty
 
@@ -92,6 +94,7 @@ class Bucket:
 
     def __init__(self, number: int, blocks: list[dict], model: Model):
         self.number, self.model = number, model
+        self.blocks = np.array([b["first_row"] for b in blocks], np.int64)
         words: dict[bytes, int] = {}
         parts = []
         for b in blocks:
@@ -146,7 +149,7 @@ class Bucket:
         return found | {("frequent", int(self.known_as[i])): customers[i] for i in own}
 
     def scores(self, burn_in: int) -> pa.RecordBatch:
-        """Per text the sums over this bucket's tokens."""
+        """Per block of texts the packed sums over this bucket's tokens."""
         m, total = self.model, np.zeros(len(self.count))
         for (tables, customers, root), sweep in list(zip(self.samples(), m.sweeps))[burn_in:]:
             parent = m.parent(sweep, customers, root)[self.word]
@@ -156,10 +159,33 @@ class Bucket:
         seen = self.word_count[self.word][self.pair]
         base = np.log10((seen + 1) / (m.train_tokens + m.vocabulary + 1)) * self.times
         rows, of = np.unique(self.rows, return_inverse=True)
-        return pa.RecordBatch.from_pydict({
-            "row": rows, "n_tokens": np.bincount(of, self.times).astype(np.int64),
-            "n_known": np.bincount(of, self.times * (seen > 0)).astype(np.int64),
-            "base_score": np.bincount(of, base), "score": np.bincount(of, score)})
+        sums = np.zeros(len(rows), SUMS)
+        for name, values in (("tokens", self.times), ("known", self.times * (seen > 0)), ("base", base), ("score", score)):
+            sums[name] = np.bincount(of, values)
+        cuts = np.append(np.searchsorted(rows, self.blocks), len(rows))
+        found = []
+        for first, i, j in zip(self.blocks.tolist(), cuts[:-1], cuts[1:]):
+            sums["row"][i:j] = rows[i:j] - first
+            # one field after another, which packs better than row by row
+            packed = b"".join(np.ascontiguousarray(sums[name][i:j]).tobytes() for name in SUMS.names)
+            found.append({"first_row": first, "n": int(j - i), "data": zstandard.compress(packed, 1)})
+        return pa.RecordBatch.from_pylist(found, pa.schema([("first_row", pa.int64()), ("n", pa.int64()), ("data", pa.binary())]))
+
+
+def _add_up(parts: pa.Table) -> pa.Table:
+    """The sums of all buckets for the texts of one block."""
+    found = []
+    for first, n, data in zip(*(parts[c].to_pylist() for c in ("first_row", "n", "data"))):
+        raw, at, sums = zstandard.decompress(data), 0, []
+        for name in SUMS.names:
+            sums.append(np.frombuffer(raw, SUMS[name], n, at).astype(np.float64))
+            at += n * SUMS[name].itemsize
+        found.append(np.stack(sums))
+    row, tokens_, known, base, score = np.concatenate(found, axis=1)
+    rows, of = np.unique(row.astype(np.int64), return_inverse=True)
+    return pa.table({"row": rows + first, "n_tokens": np.bincount(of, tokens_).astype(np.int64),
+                     "n_known": np.bincount(of, known).astype(np.int64), "base_score": np.bincount(of, base),
+                     "score": np.bincount(of, score)})
 
 
 def _vocabulary(rows: DataFrame, seed: int) -> Model:
@@ -267,8 +293,9 @@ def score_texts(docs: DataFrame, learn: Column, sweeps: int = 4, burn_in: int =
     spread = _spread(rows, model, max(1, math.ceil(size / 6 / BUCKET)))
     for _ in range(sweeps):
         _sweep(spread, model)
-    parts = _each_bucket(spread, model, lambda b: b.scores(burn_in), "row long, n_tokens long, n_known long, base_score double, score double")
-    sums = parts.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
+    parts = _each_bucket(spread, model, lambda b: b.scores(burn_in), "first_row long, n long, data binary")
+    sums = parts.groupBy("first_row").applyInArrow(
+        _add_up, "row long, n_tokens long, n_known long, base_score double, score double")
     return (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id").join(sums, "row", "left")
             .select("doc_id", "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score"))
 
