@@ -135,7 +135,7 @@ def _upper_pairs(counts: dict[int, int], depth: int, budget: int, rows: int) ->
     return found
 
 
-def fingerprint_links(prints: DataFrame, budget: int, task_rows: int = 1 << 15) -> DataFrame:
+def fingerprint_links(prints: DataFrame, budget: int, task_rows: int = 1 << 17) -> DataFrame:
     """Links ``a``, ``b`` that connect all fingerprints within ``budget`` differing bits.
 
     ``prints`` has distinct 64-bit integers in column ``fp``.  The upper trie
