@@ -216,7 +216,7 @@ def user_features(events: DataFrame, gap: int = 300) -> DataFrame:
           for s in ("page_view", "search", "add_to_cart", "remove_from_cart", "wishlist", "review",
                     "checkout", "purchase")],
         F.avg(F.when(F.unix_micros(t) % 1_000_000 == 0, 1.0).otherwise(0.0)).alias("whole_second"),
-        F.avg(F.when(F.hour(t) < 6, 1.0).otherwise(0.0)).alias("night"),
+        F.avg(F.when(F.pmod(F.unix_seconds(t), F.lit(86400)) < 6 * 3600, 1.0).otherwise(0.0)).alias("night"),
         F.approx_count_distinct(F.unix_seconds(t), 0.02).alias("seconds"),
         F.approx_count_distinct(F.floor(F.unix_seconds(t) / 60), 0.02).alias("minutes"),
         F.approx_count_distinct(F.floor(F.unix_seconds(t) / 3600), 0.02).alias("hours"),
@@ -273,7 +273,9 @@ def score_bots(features: DataFrame, labels: DataFrame, folds: int = 5) -> DataFr
 
     Labelled users are split into ``folds`` by a hash of their id; each fold
     is scored by a model fitted on the other folds, and unlabelled users by a
-    model fitted on all labels.  Returns user_id, bot_score, is_bot_pred and,
+    model fitted on all labels.  If the other folds hold one class only, the
+    fold's users are held out in smaller groups; where that still leaves one
+    class, the score is the share of bots among the labels left.  Returns user_id, bot_score, is_bot_pred and,
     for labelled users, is_bot.
     """
     from pyspark.ml.functions import vector_to_array
@@ -286,16 +288,24 @@ def score_bots(features: DataFrame, labels: DataFrame, folds: int = 5) -> DataFr
     unlabelled = features.join(labels.select("user_id"), "user_id", "left_anti")
     prob = vector_to_array("_prob")[1]
     parts = []
+
+    def has_both(train: DataFrame) -> bool:
+        return train.select("label").distinct().count() == 2
+
+    def score(train: DataFrame, users: DataFrame, label: Column) -> None:
+        if has_both(train):
+            scored, value = _pipeline().fit(_balanced(train)).transform(users), prob
+        else:
+            scored, value = users, F.lit(float(train.agg(F.avg("label")).first()[0] or 0.0))
+        parts.append(scored.select("user_id", value.alias("bot_score"), label.cast("int").alias("is_bot")))
+
+    group = F.pmod(F.xxhash64("user_id", F.lit(1)), F.lit(folds))
     for k in range(folds):
-        train = lab.where(F.col("_fold") != k)
-        if train.select("label").distinct().count() < 2:
-            continue
-        model = _pipeline().fit(_balanced(train))
-        parts.append(model.transform(lab.where(F.col("_fold") == k))
-                     .select("user_id", prob.alias("bot_score"), F.col("label").cast("int").alias("is_bot")))
-    model = _pipeline().fit(_balanced(lab))
-    parts.append(model.transform(unlabelled).select("user_id", prob.alias("bot_score"),
-                                                    F.lit(None).cast("int").alias("is_bot")))
+        held = F.col("_fold") == k
+        whole = has_both(lab.where(~held))
+        for part in [held] if whole else [held & (group == j) for j in range(folds)]:
+            score(lab.where(~part), lab.where(part), F.col("label"))
+    score(lab, unlabelled, F.lit(None))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

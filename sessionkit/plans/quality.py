@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sessionkit.functions.text import spelling_key
 from sessionkit.functions.time import epoch_second, floor_div, utc_date, utc_instant
 from sessionkit.operators.intervals import slab_width
 from sessionkit.operators.sessions import gap_session_table, session_groups, slab_session_map
@@ -114,16 +115,11 @@ LATE_ARRIVAL_REPORT_SQL = """SELECT CAST(make_timestamp(epoch_us(received_time))
 FROM shop_events GROUP BY 1"""
 
 
-def canonical_category(c: str = "category") -> F.Column:
-    """Category with edge white space removed and lower-cased."""
-    return F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
-
-
 def category_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw category spellings that share a canonical form with another spelling, with row counts."""
     ev = shop_events(spark, base_dir).where(F.col("category").isNotNull())
     raw = ev.groupBy(F.col("category").alias("raw")).agg(F.count(F.lit(1)).alias("rows"))
-    raw = raw.withColumn("canonical", canonical_category("raw"))
+    raw = raw.withColumn("canonical", spelling_key("raw"))
     n = F.count(F.lit(1)).over(Window.partitionBy("canonical"))
     return raw.withColumn("_n", n).where(F.col("_n") > 1).select("canonical", "raw", "rows")
 
@@ -204,7 +200,7 @@ def canonical_category_sessions(spark: SparkSession, base_dir: str) -> DataFrame
     The category is trimmed of edge white space and lower-cased before
     binding; otherwise sessions follow the 300-second gap rule.
     """
-    ev = shop_events(spark, base_dir).withColumn("category", canonical_category("category"))
+    ev = shop_events(spark, base_dir).withColumn("category", spelling_key("category"))
     return gap_session_table(bind_events(ev)).select(
         "user_id", "category", "session_start", "session_end", "n_events", "duration_s")
 

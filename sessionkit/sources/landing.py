@@ -19,11 +19,9 @@ HEADER = "category,product,userId,eventTime,eventType"
 HEADER_FIELDS = ["category", "product", "userId", "eventTime", "eventType"]
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-_QUOTED = r'"(?:[^"]|"")*"'
-_QUOTED_OPEN = r'"(?:[^"]|"")*(?:"|\z)'
-_PLAIN = r'[^",][^,]*'
-FIELD_PATTERN = r",(" + _QUOTED_OPEN + "|" + _PLAIN + "|)"
-WELL_FORMED = r"\A(?:,(?:" + _QUOTED + "|" + _PLAIN + r"|))+\z"
+# Possessive repeats (*+, ++) never step back, so a field or line may have any length.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+(?:"|\z)|[^",][^,]*+|)'
+WELL_FORMED = r'\A(?:,(?:"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|))++\z'
 TIME_SHAPE = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 

@@ -22,7 +22,10 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "mode": "FAILFAST", "multiLine": "false"}
+# A null value that no data holds keeps "" apart from an empty field; values may hold line breaks.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\x00null\x00", "emptyValue": "", "mode": "FAILFAST", "multiLine": "true"}
+#: Files whose values may hold line breaks are read whole by one task each, so their size is bounded.
+FILE_RECORDS = 500_000
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -35,7 +38,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     and is meant only for small results.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite").option("maxRecordsPerFile", FILE_RECORDS).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -1,8 +1,9 @@
 """Small hand-built event tables for exact checks.
 
-The parity sample is a clickstream of 36 events (4 users, 3 categories, 10
-products) with known sessions, runs and statistics; times are seconds after
-an arbitrary base instant.  All rows are made up for the tests.
+``CLICKS`` has 17 events of three users on five products, invented for these
+tests: pauses below, at and above 300 seconds, products revisited after
+another one, and a run that outlasts its gap session.  Times are seconds after
+an arbitrary base instant.
 """
 
 from __future__ import annotations
@@ -25,19 +26,14 @@ EVENT_SCHEMA = T.StructType([
     T.StructField("received_time", T.TimestampType()),
 ])
 
-PARITY = [
-    ("u0", "laptop", "l1", [1210, 1211, 1690, 2110, 2470, 3010, 3550]),
-    ("u0", "laptop", "l3", [2528, 2648]),
-    ("u1", "book", "b1", [2, 100, 110, 270, 375]),
-    ("u1", "book", "b2", [134, 165, 170]),
-    ("u1", "phone", "m1", [409, 434]),
-    ("u1", "phone", "m2", [481, 790]),
-    ("u1", "laptop", "l3", [908, 970]),
-    ("u2", "book", "b3", [685, 735, 795]),
-    ("u2", "book", "b4", [910, 910, 910]),
-    ("u2", "laptop", "l2", [933, 1045, 1076]),
-    ("u3", "phone", "m3", [303, 320]),
-    ("u3", "laptop", "l1", [898, 1210]),
+CLICKS = [
+    ("amy", "garden", "rake", [40, 95, 700]),
+    ("amy", "garden", "hose", [180, 980]),
+    ("amy", "toys", "kite", [250, 260]),
+    ("bo", "toys", "kite", [15, 500, 801]),
+    ("bo", "toys", "puzzle", [210]),
+    ("cy", "garden", "rake", [0, 60, 3600]),
+    ("cy", "toys", "drum", [3605, 3700, 4000]),
 ]
 
 
@@ -54,14 +50,14 @@ def events(spark: SparkSession, rows, shuffle_seed: int | None = 7, partitions:
     return spark.createDataFrame(data, EVENT_SCHEMA).repartition(partitions)
 
 
-def parity_rows():
+def click_rows():
     rows, eid = [], 0
-    for user, cat, prod, times in PARITY:
+    for user, cat, prod, times in CLICKS:
         for s in times:
             eid += 1
             rows.append((eid, user, cat, prod, "view", s))
     return rows
 
 
-def parity(spark: SparkSession, **kw) -> DataFrame:
-    return events(spark, parity_rows(), **kw)
+def clicks(spark: SparkSession, **kw) -> DataFrame:
+    return events(spark, click_rows(), **kw)

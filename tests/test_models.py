@@ -116,3 +116,12 @@ def test_bot_filtered_report_leaves_predicted_bots_out(spark, data_root, scratch
     for r in report.where(F.col("metric").startswith("users_")).collect():
         bands[r.category] = bands.get(r.category, 0) + r.value
     assert bands == users
+
+
+def test_every_user_gets_a_bot_score_when_folds_lack_a_class(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    events = shop_events(spark, base)
+    users = events.where(F.col("user_id").isNotNull()).select("user_id").distinct().count()
+    scored = behaviour.score_bots(behaviour.user_features(events), read_table(spark, base, "bot_reviews"))
+    assert scored.count() == users == scored.select("user_id").distinct().count()
+    assert scored.where("bot_score is null or bot_score not between 0 and 1").count() == 0

@@ -1,4 +1,4 @@
-"""Exact results on the parity sample and on edge cases the sample misses."""
+"""Exact results on the click sample and on edge cases the sample misses."""
 
 from __future__ import annotations
 
@@ -20,14 +20,10 @@ from tests.samples import at
 
 
 EXPECTED_SESSIONS = [  # number, user, category, start, end, n_events, duration_s
-    (1, "u0", "laptop", 1210, 1211, 2, 2), (2, "u0", "laptop", 1690, 1690, 1, 1),
-    (3, "u0", "laptop", 2110, 2110, 1, 1), (4, "u0", "laptop", 2470, 2648, 3, 179),
-    (5, "u0", "laptop", 3010, 3010, 1, 1), (6, "u0", "laptop", 3550, 3550, 1, 1),
-    (7, "u1", "book", 2, 375, 8, 374), (8, "u1", "phone", 409, 481, 3, 73),
-    (9, "u1", "phone", 790, 790, 1, 1), (10, "u1", "laptop", 908, 970, 2, 63),
-    (11, "u2", "book", 685, 910, 6, 226), (12, "u2", "laptop", 933, 1076, 3, 144),
-    (13, "u3", "phone", 303, 320, 2, 18), (14, "u3", "laptop", 898, 898, 1, 1),
-    (15, "u3", "laptop", 1210, 1210, 1, 1),
+    (1, "amy", "garden", 40, 180, 3, 141), (2, "amy", "toys", 250, 260, 2, 11),
+    (3, "amy", "garden", 700, 980, 2, 281), (4, "bo", "toys", 15, 500, 3, 486),
+    (5, "bo", "toys", 801, 801, 1, 1), (6, "cy", "garden", 0, 60, 2, 61),
+    (7, "cy", "garden", 3600, 3600, 1, 1), (8, "cy", "toys", 3605, 4000, 3, 396),
 ]
 
 
@@ -38,55 +34,53 @@ def _secs(ts) -> float:
     return int(v) if v == int(v) else v
 
 
-def test_parity_gap_sessions_and_numbers(spark):
-    table = number_sessions(gap_session_table(samples.parity(spark)))
+def test_gap_sessions_and_numbers(spark):
+    table = number_sessions(gap_session_table(samples.clicks(spark)))
     got = sorted((r.session_number, r.user_id, r.category, _secs(r.session_start), _secs(r.session_end),
                   r.n_events, r.duration_s) for r in table.collect())
     assert got == EXPECTED_SESSIONS
 
 
-def test_parity_labels_keep_every_row(spark):
-    labelled = label_gap_sessions(samples.parity(spark))
-    assert labelled.count() == 36
-    assert labelled.select("session_id").distinct().count() == 15
+def test_labels_keep_every_row(spark):
+    labelled = label_gap_sessions(samples.clicks(spark))
+    assert labelled.count() == 17
+    assert labelled.select("session_id").distinct().count() == 8
     per_session = labelled.groupBy("session_id").agg(F.countDistinct("session_start", "session_end").alias("b"))
     assert per_session.where("b != 1").count() == 0
 
 
-def test_parity_aggregator_gap_has_one_session_per_key(spark):
-    assert gap_session_table(samples.parity(spark), gap=18000).count() == 8
+def test_long_gap_has_one_session_per_key(spark):
+    assert gap_session_table(samples.clicks(spark), gap=18000).count() == 5
 
 
-def test_parity_statistics(spark):
-    sessions = gap_session_table(samples.parity(spark))
+def test_statistics(spark):
+    sessions = gap_session_table(samples.clicks(spark))
     med = {r.category: r.median_s for r in median_by(sessions).collect()}
-    assert med == {"book": 226, "laptop": 1, "phone": 18}
+    assert med == {"garden": 61, "toys": 11}
     med_ev = {r.category: r.median_s for r in median_by(sessions, weight="event").collect()}
-    assert med_ev == {"book": 1356, "laptop": 1, "phone": 36}
+    assert med_ev == {"garden": 122, "toys": 22}
     b = {r.category: (r.users_low, r.users_mid, r.users_high)
          for r in bands(time_spent_by_user(sessions)).collect()}
-    assert b == {"book": (0, 1, 1), "laptop": (1, 3, 0), "phone": (1, 1, 0)}
-    ref = {r.category: tuple(r)[1:] for r in bands(time_spent_by_user(sessions, "event"), (60, 90)).collect()}
-    assert ref == {"book": (0, 0, 2), "laptop": (1, 0, 3), "phone": (1, 0, 1)}
+    assert b == {"garden": (0, 1, 1), "toys": (1, 0, 2)}
+    weighted = {r.category: tuple(r)[1:] for r in bands(time_spent_by_user(sessions, "event"), (60, 90)).collect()}
+    assert weighted == {"garden": (0, 0, 2), "toys": (1, 0, 2)}
 
 
-def test_parity_product_runs_and_time_spent(spark):
-    runs = label_product_runs(samples.parity(spark))
+def test_product_runs_and_time_spent(spark):
+    runs = label_product_runs(samples.clicks(spark))
     per_user = {r.user_id: r.n for r in runs.groupBy("user_id").agg(F.countDistinct("run_id").alias("n")).collect()}
-    assert per_user == {"u0": 3, "u1": 6, "u2": 3, "u3": 2}
+    assert per_user == {"amy": 5, "bo": 3, "cy": 2}
     once = {r.product: r.time_spent_s for r in run_time_by_product(runs).collect()}
-    assert once == {"b1": 215, "b2": 37, "b3": 111, "b4": 1, "l1": 2115, "l2": 144, "l3": 184,
-                    "m1": 26, "m2": 310, "m3": 18}
+    assert once == {"rake": 3658, "hose": 2, "kite": 314, "puzzle": 1, "drum": 396}
     weighted = {r.product: r.time_spent_s for r in run_time_by_product(runs, "event").collect()}
-    assert weighted == {"b1": 539, "b2": 111, "b3": 333, "b4": 3, "l1": 8013, "l2": 432, "l3": 368,
-                        "m1": 52, "m2": 620, "m3": 36}
+    assert weighted == {"rake": 10916, "hose": 2, "kite": 627, "puzzle": 1, "drum": 1188}
 
 
 def test_unsorted_input_on_gap_boundary(spark):
-    rows = [(i, "u", "c", "p", "view", s) for i, s in enumerate([3310, 2110, 1211, 2470, 1210, 1690, 2710, 3010])]
+    rows = [(i, "u", "c", "p", "view", s) for i, s in enumerate([1800, 600, 10, 1500, 310, 1200, 11, 2101])]
     got = sorted((_secs(r.session_start), _secs(r.session_end))
                  for r in gap_session_table(samples.events(spark, rows)).collect())
-    assert got == [(1210, 1211), (1690, 1690), (2110, 2110), (2470, 3310)]
+    assert got == [(10, 600), (1200, 1800), (2101, 2101)]
 
 
 def _spans(spark, times, gap=300):
@@ -185,17 +179,17 @@ def test_empty_input_keeps_schema(spark):
 
 
 def test_nested_round_trip_equals_labels(spark):
-    ev = samples.parity(spark)
+    ev = samples.clicks(spark)
     flat = flatten_sessions(collect_sessions(ev)).select("event_id", "session_id", "session_start", "session_end")
     direct = label_gap_sessions(ev).select("event_id", "session_id", "session_start", "session_end")
     assert sorted(flat.collect()) == sorted(direct.collect())
-    nested = collect_sessions(ev).where(F.col("n_events") == 6).collect()[0]
+    nested = collect_sessions(ev).where(F.col("n_events") == 3).collect()[0]
     times = [e.event_time for e in nested.events]
     assert times == sorted(times)
 
 
 def test_merge_intervals_matches_events_as_points(spark):
-    ev = samples.parity(spark)
+    ev = samples.clicks(spark)
     merged = merge_intervals(bind_events(ev), ["user_id", "category"], "event_time", "event_time", 300,
                              aggs=[F.count(F.lit(1)).alias("_c")], merge_aggs=[F.sum("_c").alias("n")])
     got = sorted((r.user_id, r.category, _secs(r.session_start), r.n) for r in merged.collect())
@@ -222,9 +216,35 @@ def test_csv_exports_read_split_and_typed(spark, scratch):
 
 
 def test_nested_parts_flatten_to_the_same_rows(spark):
-    ev = samples.parity(spark)
+    ev = samples.clicks(spark)
     parts = collect_sessions(ev, part_s=60)
     assert parts.count() > collect_sessions(ev).count()
     flat = flatten_sessions(parts).select("event_id", "session_id")
     direct = label_gap_sessions(ev).select("event_id", "session_id")
     assert sorted(flat.collect()) == sorted(direct.collect())
+
+
+def test_very_long_csv_fields_and_lines(spark):
+    from sessionkit.sources.landing import WELL_FORMED, raw_fields
+    # made-up export lines: one long quoted field, one line of commas only, one quote left open after many fields
+    quoted = '"' + 'a, ""b"" ' * 12_000 + '"'
+    lines = spark.createDataFrame([(1, f"toys,{quoted},u1,2026-03-02 10:00:00,view"), (2, "," * 20_000),
+                                   (3, "," * 20_000 + '"open')], "n int, line string")
+    got = {r.n: (r.fields, r.ok) for r in lines.select(
+        "n", F.size(raw_fields(F.col("line"))).alias("fields"),
+        F.concat(F.lit(","), "line").rlike(WELL_FORMED).alias("ok")).collect()}
+    assert got == {1: (5, True), 2: (20_001, True), 3: (20_001, False)}
+
+
+def test_csv_sink_returns_every_value(spark, scratch):
+    from sessionkit.sources.sinks import read_csv, write_csv
+    values = ["", None, "a\nb", "a\r\nb", "a\rb", 'say "hi"', "back\\slash", " edge ", ",", '"']
+    df = spark.createDataFrame(list(enumerate(values)), "n int, v string")
+    write_csv(df, scratch + "/out")
+    assert dict(map(tuple, read_csv(spark, scratch + "/out", df.schema).collect())) == dict(enumerate(values))
+
+
+def test_spelling_key_trims_blanks_of_any_script(spark):
+    from sessionkit.functions.text import spelling_key
+    df = spark.createDataFrame([("\u00a0Kitchen\u3000",), (" KITCHEN\t",)], "c string")
+    assert {r[0] for r in df.select(spelling_key("c")).collect()} == {"kitchen"}
