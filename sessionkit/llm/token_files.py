@@ -27,20 +27,27 @@ def encode_texts(texts: pa.Array, tokenizer: Tokenizer, end_id: int = END_ID) ->
     """Token ids of each text with ``end_id`` appended, as (ids laid end to end, ids per text) chunks.
 
     The vocabulary drops white space and never joins text across it, so each
-    distinct word of the batch is encoded once and its ids are reused.
+    distinct piece of the batch is encoded once and its ids are reused.
     """
     words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     counts = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
     coded = words.flatten().dictionary_encode()
-    distinct = coded.dictionary.to_pylist()
-    pieces, sizes = [], []
+    # the vocabulary ignores case and never joins a letter to a full stop or comma, so words share pieces;
+    # a word that may hold a special token is left as it is
+    plain = pc.if_else(pc.match_substring(coded.dictionary, "<|"), coded.dictionary, pc.ascii_lower(coded.dictionary))
+    parts = pc.ascii_split_whitespace(pc.replace_substring_regex(plain, r"([A-Za-z])([.,])", r"\1 \2"))
+    per_word = pc.list_value_length(parts).to_numpy(zero_copy_only=False)
+    parts = parts.flatten().dictionary_encode()
+    distinct, part = parts.dictionary.to_pylist(), parts.indices.to_numpy()
+    pieces, sizes = [np.array([], np.uint32)], [np.array([], np.int64)]
     for at in range(0, len(distinct), WORDS):
         found = [e.ids for e in tokenizer.encode_batch_fast(distinct[at:at + WORDS], add_special_tokens=False)]
         sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
         pieces.append(np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes[-1].sum())))
-    pieces.append(np.array([end_id], np.uint32))
-    sizes.append(np.array([1]))
-    ids, size = np.concatenate(pieces), np.concatenate(sizes)
+    n = np.concatenate(sizes)
+    ids = np.concatenate(pieces)[np.repeat((np.cumsum(n) - n)[part], n[part]) + within(n[part])]
+    size = np.bincount(np.repeat(np.arange(len(per_word)), per_word), n[part], len(per_word)).astype(np.int64)
+    ids, size = np.append(ids, np.uint32(end_id)), np.append(size, 1)
     first = np.cumsum(size) - size
     place = coded.indices.to_numpy()
     ends = np.cumsum(counts)
