@@ -124,7 +124,8 @@ def read_records(index: DataFrame) -> DataFrame:
                     data = f.read_at(run[-1]["offset"] + run[-1]["length"] - begin, begin)
                 found = []
                 for row in run:
-                    warc, http, payload = parse_record(gzip.decompress(data[row["offset"] - begin:][:row["length"]]))
+                    at = row["offset"] - begin
+                    warc, http, payload = parse_record(gzip.decompress(data[at:at + row["length"]]))
                     digest, kind = warc["warc-payload-digest"].removeprefix("sha1:"), warc["warc-type"]
                     if kind == "response" and payload_digest(payload) != digest:
                         raise ValueError(f"damaged record at {row['offset']} of {row['file']}")
