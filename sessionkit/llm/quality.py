@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionkit.llm.common import BLANKS, documents, materialized
+from sessionkit.llm.files import fresh_folder
 
 BLANK_RUN = "[\\x20\\x09-\\x0D]+"
 
@@ -168,8 +169,12 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is kept, all columns unchanged.
 
-    The text is held in a struct beside the counts, so columns of any name pass through.
+    The text is held in a struct beside the counts, so columns of any name pass
+    through.  Rows and counts are written once, to a table below the shared
+    checkpoint folder, because counting costs more than writing.
     """
+    spark, path = docs.sparkSession, fresh_folder(docs.sparkSession, "quality")
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), F.col("text"))
-    model = vote_model(with_text_counts(docs.select("text")))
-    return with_verdict(with_text_counts(row), model).where("kept").select("_row.*")
+    with_text_counts(row).drop("text").write.parquet(path)
+    counted = spark.read.parquet(path)
+    return with_verdict(counted, vote_model(counted)).where("kept").select("_row.*")
