@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sessionkit.llm.common import documents, materialized
+from sessionkit.llm.common import documents, materialized, slices
 from sessionkit.llm.files import fresh_folder, open_file, open_new
 from sessionkit.llm.packing import BLOCKS, PATCHES, pack, unpack, within
 
@@ -21,14 +22,19 @@ END_ID = 1
 DOCS = np.dtype([("id", "<i8"), ("known", "u1"), ("blocks", "<u4"), ("ids", "<u8")])
 #: Words encoded at a time, and ids packed or unpacked at a time; both bound a task's memory.
 WORDS, IDS = 20_000, 1 << 20
+#: Text bytes encoded at a time, and word pieces whose ids a task remembers before it starts afresh.
+TEXT_BYTES, REMEMBERED = 8 << 20, 300_000
 
 
-def encode_texts(texts: pa.Array, tokenizer: Tokenizer, end_id: int = END_ID) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def encode_texts(texts: pa.Array, tokenizer: Tokenizer, end_id: int = END_ID,
+                 known: dict[str, list[int]] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Token ids of each text with ``end_id`` appended, as (ids laid end to end, ids per text) chunks.
 
     The vocabulary drops white space and never joins text across it, so each
-    distinct piece of the batch is encoded once and its ids are reused.
+    distinct piece is encoded once and its ids are reused, also by later calls
+    that share ``known``.
     """
+    known = {} if known is None else known
     words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     counts = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
     coded = words.flatten().dictionary_encode()
@@ -39,13 +45,16 @@ def encode_texts(texts: pa.Array, tokenizer: Tokenizer, end_id: int = END_ID) ->
     per_word = pc.list_value_length(parts).to_numpy(zero_copy_only=False)
     parts = parts.flatten().dictionary_encode()
     distinct, part = parts.dictionary.to_pylist(), parts.indices.to_numpy()
-    pieces, sizes = [np.array([], np.uint32)], [np.array([], np.int64)]
-    for at in range(0, len(distinct), WORDS):
-        found = [e.ids for e in tokenizer.encode_batch_fast(distinct[at:at + WORDS], add_special_tokens=False)]
-        sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
-        pieces.append(np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes[-1].sum())))
-    n = np.concatenate(sizes)
-    ids = np.concatenate(pieces)[np.repeat((np.cumsum(n) - n)[part], n[part]) + within(n[part])]
+    if len(known) > REMEMBERED:
+        known.clear()
+    new = [piece for piece in distinct if piece not in known]
+    for at in range(0, len(new), WORDS):
+        some = new[at:at + WORDS]
+        known.update(zip(some, (e.ids for e in tokenizer.encode_batch_fast(some, add_special_tokens=False))))
+    found = [known[piece] for piece in distinct]
+    n = np.fromiter(map(len, found), np.int64, len(found))
+    ids = np.fromiter(chain.from_iterable(found), np.uint32, int(n.sum()))
+    ids = ids[np.repeat((np.cumsum(n) - n)[part], n[part]) + within(n[part])]
     size = np.bincount(np.repeat(np.arange(len(per_word)), per_word), n[part], len(per_word)).astype(np.int64)
     ids, size = np.append(ids, np.uint32(end_id)), np.append(size, 1)
     first = np.cumsum(size) - size
@@ -75,10 +84,11 @@ def packed_column(text: str, tokenizer_file: str, end_id: int):
 
     def batches(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task owns one core
-        tokenizer = Tokenizer.from_file(tokenizer_file)
+        tokenizer, known = Tokenizer.from_file(tokenizer_file), {}
         for texts in columns:
             parts = []
-            for ids, per in encode_texts(texts, tokenizer, end_id):
+            some = slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text", TEXT_BYTES)
+            for ids, per in chain.from_iterable(encode_texts(rows["text"], tokenizer, end_id, known) for rows in some):
                 data, blocks, patches, counts = pack(ids, per)
                 starts = np.cumsum(counts) - counts
                 of_doc = [np.add.reduceat(blocks[c].astype(np.int64), starts) for c in ("size", "patches")]
