@@ -21,7 +21,7 @@ END_ID = 1
 #: One entry per document in a file's footer.
 DOCS = np.dtype([("id", "<i8"), ("known", "u1"), ("blocks", "<u4"), ("ids", "<u8")])
 #: Words encoded at a time, and ids packed or unpacked at a time; both bound a task's memory.
-WORDS, IDS = 20_000, 1 << 20
+WORDS, IDS = 5_000, 1 << 18
 #: Text bytes encoded at a time, and word pieces whose ids a task remembers before it starts afresh.
 TEXT_BYTES, REMEMBERED = 8 << 20, 300_000
 
