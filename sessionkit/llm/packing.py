@@ -13,6 +13,8 @@ import numpy as np
 
 BLOCK = 1024
 FIT = 0.99
+#: Blocks coded at a time, which bounds the memory that a very long sequence takes.
+GROUP = 256
 #: One entry per block: values, minimum, bits per difference, exceptions, packed bytes.
 BLOCKS = np.dtype([("n", "<u2"), ("least", "<u4"), ("width", "u1"), ("patches", "<u2"), ("size", "<u4")])
 #: One entry per exception: its place in the block and the bits above ``width``.
@@ -34,6 +36,14 @@ def pack(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarra
     per = -(-lengths // BLOCK)
     nth = within(per)
     sizes = np.minimum(np.repeat(lengths, per) - nth * BLOCK, BLOCK)
+    ends = np.concatenate(([0], np.cumsum(sizes)))
+    groups = [_pack_blocks(values[ends[i]:ends[min(i + GROUP, len(sizes))]], sizes[i:i + GROUP])
+              for i in range(0, len(sizes), GROUP)]
+    return *(np.concatenate(part) for part in zip(*groups)), per
+
+
+def _pack_blocks(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Packed bytes, block table and exceptions of blocks with the given numbers of values."""
     blocks = np.zeros(len(sizes), BLOCKS)
     starts = np.cumsum(sizes) - sizes
     least = np.minimum.reduceat(values, starts)
@@ -54,11 +64,21 @@ def pack(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarra
     for w, places, spots in _by_width(blocks):
         low = np.unpackbits(room[places].view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")[:, :w]
         out[spots] = np.packbits(low.ravel(), bitorder="little")
-    return out, blocks, patches, per
+    return out, blocks, patches
 
 
 def unpack(packed: np.ndarray, blocks: np.ndarray, patches: np.ndarray) -> np.ndarray:
     """The values of consecutive blocks."""
+    begins, firsts, patched = (np.concatenate(([0], np.cumsum(blocks[c], dtype=np.int64))) for c in ("size", "n", "patches"))
+    values = np.empty(firsts[-1], np.uint32)
+    for i in range(0, len(blocks), GROUP):
+        j = min(i + GROUP, len(blocks))
+        values[firsts[i]:firsts[j]] = _unpack_blocks(packed[begins[i]:begins[j]], blocks[i:j], patches[patched[i]:patched[j]])
+    return values
+
+
+def _unpack_blocks(packed: np.ndarray, blocks: np.ndarray, patches: np.ndarray) -> np.ndarray:
+    """``unpack`` for a few blocks."""
     sizes = blocks["n"].astype(np.int64)
     padded = -(-sizes // 8) * 8
     room = np.zeros(padded.sum(), "<u4")

@@ -78,26 +78,34 @@ def _binary(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), raw]).cast(pa.binary())
 
 
-def packed_column(text: str, tokenizer_file: str, end_id: int):
-    """Struct column with a text's packed ids: data, blocks, patches (see ``packing``) and their number."""
-    kind = pa.struct([("data", pa.binary()), ("blocks", pa.binary()), ("patches", pa.binary()), ("ids", pa.int64())])
+def packed_column(tokenizer_file: str, end_id: int, limits: np.ndarray):
+    """Struct column with a text's packed ids: data, blocks, patches (see ``packing``) and their number.
 
-    def batches(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    Its field ``place`` is the file of the text's doc_id: how many ``limits``
+    are not above it.  It is found here because a second Python function would
+    hold a second worker, and that one's memory, for every task.
+    """
+    kind = pa.struct([("place", pa.int32()), ("data", pa.binary()), ("blocks", pa.binary()), ("patches", pa.binary()),
+                      ("ids", pa.int64())])
+
+    def batches(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task owns one core
         tokenizer, known = Tokenizer.from_file(tokenizer_file), {}
-        for texts in columns:
-            parts = []
+        for doc_ids, texts in columns:
+            places = np.searchsorted(limits, pc.fill_null(doc_ids, -2**63).to_numpy(zero_copy_only=False), side="right")
+            parts, at = [], 0
             some = slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text", TEXT_BYTES)
             for ids, per in chain.from_iterable(encode_texts(rows["text"], tokenizer, end_id, known) for rows in some):
                 data, blocks, patches, counts = pack(ids, per)
                 starts = np.cumsum(counts) - counts
                 of_doc = [np.add.reduceat(blocks[c].astype(np.int64), starts) for c in ("size", "patches")]
                 parts.append(pa.StructArray.from_arrays(
-                    [_binary(data, of_doc[0]), _binary(blocks, counts * BLOCKS.itemsize),
+                    [pa.array(places[at:at + len(per)], pa.int32()), _binary(data, of_doc[0]), _binary(blocks, counts * BLOCKS.itemsize),
                      _binary(patches, of_doc[1] * PATCHES.itemsize), pa.array(per)], fields=list(kind)))
+                at += len(per)
             yield pa.concat_arrays(parts) if parts else pa.array([], kind)
 
-    return F.arrow_udf(batches, "data binary, blocks binary, patches binary, ids long")(F.col(text))
+    return F.arrow_udf(batches, "place int, data binary, blocks binary, patches binary, ids long")(F.col("doc_id"), F.col("text"))
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None = None,
@@ -121,11 +129,6 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None =
     bounds = docs.select(F.percentile_approx("doc_id", steps, 100 * files)).first()[0] if steps else None
     limits = np.array(bounds or [], np.int64)
 
-    @F.arrow_udf("int")
-    def file_of(ids: pa.Array) -> pa.Array:
-        place = np.searchsorted(limits, pc.fill_null(ids, -2**63).to_numpy(zero_copy_only=False), side="right")
-        return pa.array(place.astype(np.int32))
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uri, out, tables = None, None, ([], [], [])
         for rows in batches:
@@ -153,9 +156,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None =
                 "file": [uri], "first": [int(uri.rsplit("/", 1)[1].split("-")[0])],
                 "n_ids": [int(index["ids"].sum())], "n_docs": [len(index)]})
 
-    packed = docs.select("doc_id", file_of("doc_id").alias("place"),
-                         packed_column("text", tokenizer_file, end_id).alias("packed"))
-    written = materialized(packed.select("doc_id", "place", "packed.*").repartitionById(files, "place")
+    packed = docs.select("doc_id", packed_column(tokenizer_file, end_id, limits).alias("packed"))
+    written = materialized(packed.select("doc_id", "packed.*").repartitionById(files, "place")
                            .sortWithinPartitions("doc_id", "data").drop("place")
                            .mapInArrow(write, "file string, first long, n_ids long, n_docs long"))
     start, table = 0, []
