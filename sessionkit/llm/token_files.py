@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -22,12 +24,18 @@ END_ID = 1
 DOCS = np.dtype([("id", "<i8"), ("known", "u1"), ("blocks", "<u4"), ("ids", "<u8")])
 #: Words encoded at a time, and ids packed or unpacked at a time; both bound a task's memory.
 WORDS, IDS = 5_000, 1 << 18
-#: Text bytes encoded at a time, and word pieces whose ids a task remembers before it starts afresh.
-TEXT_BYTES, REMEMBERED = 8 << 20, 300_000
+#: Text bytes encoded at a time, and word pieces whose ids a worker remembers before it starts afresh.
+TEXT_BYTES, REMEMBERED = 8 << 20, 600_000
+
+
+@lru_cache(maxsize=1)
+def _loaded(tokenizer_file: str) -> tuple[Tokenizer, dict[str, bytes]]:
+    """The tokenizer and the pieces it has encoded, kept for the later tasks of a worker."""
+    return Tokenizer.from_file(tokenizer_file), {}
 
 
 def encode_texts(texts: pa.Array, tokenizer: Tokenizer, end_id: int = END_ID,
-                 known: dict[str, list[int]] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+                 known: dict[str, bytes] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Token ids of each text with ``end_id`` appended, as (ids laid end to end, ids per text) chunks.
 
     The vocabulary drops white space and never joins text across it, so each
@@ -50,10 +58,11 @@ def encode_texts(texts: pa.Array, tokenizer: Tokenizer, end_id: int = END_ID,
     new = [piece for piece in distinct if piece not in known]
     for at in range(0, len(new), WORDS):
         some = new[at:at + WORDS]
-        known.update(zip(some, (e.ids for e in tokenizer.encode_batch_fast(some, add_special_tokens=False))))
+        coded_ids = (array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(some, add_special_tokens=False))
+        known.update(zip(some, coded_ids))
     found = [known[piece] for piece in distinct]
-    n = np.fromiter(map(len, found), np.int64, len(found))
-    ids = np.fromiter(chain.from_iterable(found), np.uint32, int(n.sum()))
+    n = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    ids = np.frombuffer(b"".join(found), np.uint32)
     ids = ids[np.repeat((np.cumsum(n) - n)[part], n[part]) + within(n[part])]
     size = np.bincount(np.repeat(np.arange(len(per_word)), per_word), n[part], len(per_word)).astype(np.int64)
     ids, size = np.append(ids, np.uint32(end_id)), np.append(size, 1)
@@ -90,7 +99,7 @@ def packed_column(tokenizer_file: str, end_id: int, limits: np.ndarray):
 
     def batches(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task owns one core
-        tokenizer, known = Tokenizer.from_file(tokenizer_file), {}
+        tokenizer, known = _loaded(tokenizer_file)
         for doc_ids, texts in columns:
             places = np.searchsorted(limits, pc.fill_null(doc_ids, -2**63).to_numpy(zero_copy_only=False), side="right")
             parts, at = [], 0
