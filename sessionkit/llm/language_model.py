@@ -1,14 +1,14 @@
 """Hierarchical Pitman-Yor language model, trained and applied bucket by bucket.
 
-Every context (the word before) is a restaurant whose parent is one shared
-restaurant of single words, whose own parent is uniform over the vocabulary.
-Frequent words are contexts of their own; all other words share one context,
-and the beginning of a text is another, so the context totals that every task
-needs stay small however large the corpus is.
+Every context (the word before, or the beginning of a text) is a restaurant
+whose parent is one shared restaurant of single words, whose own parent is
+uniform over the vocabulary.
 
 Occurrences are spread over buckets by the predicted word, those of frequent
 words by word and context.  A bucket therefore holds all it needs to seat its
-customers but a few totals, which one small aggregation per sweep provides.
+customers but the totals of its contexts and of frequent words.  After each
+sweep the contexts' totals are added up in shares, which are dealt by context,
+and sent back to the buckets that use them, so no machine holds all contexts.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from sessionkit.llm.common import documents, materialized, slices
 from sessionkit.llm.seating import draw_tables
 
-#: A word is frequent if it is at least this share of the training tokens, so there are at most 20,000.
+#: Words with at least this share of the training tokens are spread over buckets; there are at most 20,000.
 FREQUENT = 1 / 20_000
 #: Occurrences per bucket; bounds a task's memory.
 BUCKET = 2_500_000
@@ -36,8 +37,10 @@ BUCKET = 2_500_000
 BLOCK_BYTES = 10 << 20
 #: What a bucket adds to one text.
 SUMS = np.dtype([("row", "<i4"), ("tokens", "<i4"), ("known", "<i4"), ("base", "<f8"), ("score", "<f4")])
-OTHER, BEGIN, OWN = 0, 1, 2  # context numbers: shared, beginning of text, first frequent word
-END = b""  # no word is empty
+END = b""  # no word is empty; also what precedes the first word of a text
+#: What buckets and shares send each other: packed totals of contexts, or with share -1 what a bucket keeps.
+MAIL = "bucket long, sweep int, share int, contexts binary, data binary"
+SUM = "sums array<struct<i: long, value: double>>"
 
 
 def tokens(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
@@ -56,9 +59,8 @@ def tokens(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
 
 @dataclass
 class Sweep:
-    """Totals after one sweep: tables per context, and the parent's customers and tables."""
+    """The parent's customers and tables after one sweep, in all and those of frequent words."""
 
-    context_tables: np.ndarray
     customers: float
     tables: float
     frequent_customers: np.ndarray
@@ -67,17 +69,17 @@ class Sweep:
 
 @dataclass
 class Model:
-    """What every task knows: vocabulary and context totals and the sweeps so far."""
+    """What every task knows: size of the vocabulary, frequent words and the sweeps so far."""
 
     train_tokens: int
     vocabulary: int
     frequent: dict[bytes, int]
     frequent_counts: np.ndarray
     seed: int
+    buckets: int = 1
     discount: float = 0.8
     parent_discount: float = 0.7
     strength: float = 1.0
-    context_counts: np.ndarray | None = None
     sweeps: list[Sweep] = field(default_factory=list)
 
     def parent(self, sweep: Sweep, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
@@ -89,6 +91,24 @@ class Model:
         return (self.strength + self.parent_discount * (sweep.tables if sweep else 0)) / (self.vocabulary + 1)
 
 
+@dataclass
+class Seating:
+    """One sweep in one bucket: tables per pair, the words' tables in the parent, tables and customers per context."""
+
+    tables: np.ndarray
+    root: np.ndarray
+    context_tables: np.ndarray
+    context_counts: np.ndarray
+
+
+def _pack(values: np.ndarray) -> bytes:
+    return zstandard.compress(np.ascontiguousarray(values, "<i8").tobytes(), 1)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), "<i8")
+
+
 class Bucket:
     """The occurrences of one bucket: distinct (word, context) pairs and who uses them."""
 
@@ -96,66 +116,79 @@ class Bucket:
         self.number, self.model = number, model
         self.blocks = np.array([b["first_row"] for b in blocks], np.int64)
         words: dict[bytes, int] = {}
+        contexts: dict[bytes, int] = {}
         parts = []
         for b in blocks:
-            raw = zstandard.decompress(b["data"])
-            n, text = b["n"], b["words"]
-            own = np.array([words.setdefault(w, len(words)) for w in zstandard.decompress(text).split(b" ")], np.int64)
-            per, ctx, doc, times = np.split(np.frombuffer(raw, "<i4"), np.cumsum([len(own), n, n]))
-            parts.append((np.repeat(own, per) * (OWN + len(model.frequent)) + ctx, b["first_row"] + (doc >> 1).astype(np.int64), doc & 1, times))
+            n = b["n"]
+            own, before = (np.array([seen.setdefault(w, len(seen)) for w in zstandard.decompress(b[name]).split(b" ")], np.int64)
+                           for name, seen in (("words", words), ("contexts", contexts)))
+            per, ctx, doc, times = np.split(np.frombuffer(zstandard.decompress(b["data"]), "<i4"), np.cumsum([len(own), n, n]))
+            parts.append(((np.repeat(own, per) << 32) + before[ctx], b["first_row"] + (doc >> 1).astype(np.int64), doc & 1, times))
         keys, self.rows, learn, self.times = (np.concatenate(x) for x in zip(*parts))
         pairs, self.pair = np.unique(keys, return_inverse=True)
-        self.word, self.context = np.divmod(pairs, OWN + len(model.frequent))
+        self.word, self.context = pairs >> 32, pairs & 0xFFFFFFFF
         self.count = np.bincount(self.pair, self.times * learn, len(pairs)).astype(np.int64)
+        self.contexts = list(contexts)
+        #: Contexts ordered by the share that adds up their totals, and where each share begins.
+        share = np.fromiter(map(zlib.crc32, self.contexts), np.int64, len(contexts)) % model.buckets
+        self.dealt = np.argsort(share, kind="stable")
+        self.cuts = np.searchsorted(share[self.dealt], np.arange(model.buckets + 1))
         #: Number of the frequent word, or -1.
         self.known_as = np.array([model.frequent.get(w, -1) for w in words], np.int64)
         self.rare = self.known_as < 0
         self.word_count = np.bincount(self.word, self.count, len(words))
         self.word_count[~self.rare] = model.frequent_counts[self.known_as[~self.rare]]
 
-    def samples(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """After each sweep so far and the next one: tables per pair, the words' customers and tables in the parent.
-
-        Sweeps are repeated from their seeds and the recorded totals, so no
-        seating is stored.  The first one seats each dish at one table.
-        """
-        m, before = self.model, None
-        customers = root = np.zeros(len(self.rare))
-        for i in range(len(m.sweeps) + 1):
-            rng = np.random.default_rng([m.seed, i, self.number])
-            if before is None:
-                tables = (self.count > 0).astype(np.int64)
+    def seating(self, mail: list[dict]) -> Seating:
+        """One earlier sweep, from what this bucket kept of it and the totals it got back."""
+        totals = np.zeros((2, len(self.contexts)))
+        for m in mail:
+            data = _unpack(m["data"])
+            if m["share"] < 0:
+                tables, root = np.split(data, [len(self.count)])
             else:
-                opening = (m.strength + m.discount * before.context_tables[self.context]) * m.parent(before, customers, root)[self.word]
-                tables = draw_tables(self.count, opening, m.discount, rng)
-            customers = np.bincount(self.word, tables, len(self.rare))
-            root = draw_tables(np.where(self.rare, customers, 0).astype(np.int64),
-                               np.full(len(self.rare), m.parent_opening(before)), m.parent_discount, rng).astype(float)
-            if i < len(m.sweeps):
-                before = m.sweeps[i]
-                own = self.known_as[~self.rare]
-                customers[~self.rare], root[~self.rare] = before.frequent_customers[own], before.frequent_tables[own]
-            yield tables, customers, root
-
-    def totals(self) -> dict[tuple[str, int], float]:
-        """This bucket's part of the next sweep's totals."""
-        *_, (tables, customers, root) = self.samples()
-        wide = OWN + len(self.model.frequent)
-        found = {("customers", 0): customers.sum(), ("tables", 0): root[self.rare].sum()}
-        for name, values in (("context_tables", np.bincount(self.context, tables, wide)),
-                             ("context_counts", np.bincount(self.context, self.count, wide))):
-            found |= {(name, int(i)): values[i] for i in np.flatnonzero(values)}
+                totals[:, self.dealt[self.cuts[m["share"]]:self.cuts[m["share"] + 1]]] = data.reshape(2, -1)
+        return Seating(tables, root, *totals)
+
+    def parent(self, seating: Seating, sweep: Sweep) -> np.ndarray:
+        """The parent restaurant's probability of each pair's word after a sweep."""
+        customers, root = np.bincount(self.word, seating.tables, len(self.rare)), seating.root.astype(float)
+        own = self.known_as[~self.rare]
+        customers[~self.rare], root[~self.rare] = sweep.frequent_customers[own], sweep.frequent_tables[own]
+        return self.model.parent(sweep, customers, root)[self.word]
+
+    def sweep(self, last: Seating | None) -> pa.Table:
+        """Seats all customers given the last sweep; the first one seats each dish at one table."""
+        m, number = self.model, len(self.model.sweeps)
+        rng, before = np.random.default_rng([m.seed, number, self.number]), m.sweeps[-1] if m.sweeps else None
+        if last is None:
+            tables = (self.count > 0).astype(np.int64)
+        else:
+            opening = (m.strength + m.discount * last.context_tables[self.context]) * self.parent(last, before)
+            tables = draw_tables(self.count, opening, m.discount, rng)
+        customers = np.bincount(self.word, tables, len(self.rare))
+        root = draw_tables(np.where(self.rare, customers, 0).astype(np.int64),
+                           np.full(len(self.rare), m.parent_opening(before)), m.parent_discount, rng)
         own = np.flatnonzero(~self.rare & (customers > 0))
-        return found | {("frequent", int(self.known_as[i])): customers[i] for i in own}
-
-    def scores(self, burn_in: int) -> pa.RecordBatch:
-        """Per block of texts the packed sums over this bucket's tokens."""
+        sums = [{"i": -1, "value": float(customers.sum())}, {"i": -2, "value": float(root.sum())}]
+        sums += [{"i": i, "value": v} for i, v in zip(self.known_as[own].tolist(), customers[own].tolist())]
+        mail = [{"share": -1, "contexts": None, "data": _pack(np.concatenate([tables, root])), "sums": sums}]
+        totals = np.stack([np.bincount(self.context, x, len(self.contexts)) for x in (tables, self.count)])
+        for share in np.flatnonzero(np.diff(self.cuts)).tolist():
+            some = self.dealt[self.cuts[share]:self.cuts[share + 1]]
+            mail.append({"share": share, "contexts": zstandard.compress(b" ".join([self.contexts[i] for i in some.tolist()]), 1),
+                         "data": _pack(totals[:, some]), "sums": []})
+        return pa.Table.from_pylist([{"bucket": self.number, "sweep": number} | m for m in mail], pa.schema([
+            ("bucket", pa.int64()), ("sweep", pa.int32()), ("share", pa.int32()), ("contexts", pa.binary()), ("data", pa.binary()),
+            ("sums", pa.list_(pa.struct([("i", pa.int64()), ("value", pa.float64())])))]))
+
+    def scores(self, seatings: list[Seating]) -> pa.Table:
+        """Per block of texts the packed sums over this bucket's tokens, averaged over the last sweeps."""
         m, total = self.model, np.zeros(len(self.count))
-        for (tables, customers, root), sweep in list(zip(self.samples(), m.sweeps))[burn_in:]:
-            parent = m.parent(sweep, customers, root)[self.word]
-            total += ((self.count - m.discount * tables + (m.strength + m.discount * sweep.context_tables[self.context]) * parent)
-                      / (m.strength + m.context_counts[self.context]))
-        score = np.log10(total / (len(m.sweeps) - burn_in))[self.pair] * self.times
+        for s, sweep in zip(seatings, m.sweeps[-len(seatings):]):
+            total += ((self.count - m.discount * s.tables + (m.strength + m.discount * s.context_tables[self.context]) * self.parent(s, sweep))
+                      / (m.strength + s.context_counts[self.context]))
+        score = np.log10(total / len(seatings))[self.pair] * self.times
         seen = self.word_count[self.word][self.pair]
         base = np.log10((seen + 1) / (m.train_tokens + m.vocabulary + 1)) * self.times
         rows, of = np.unique(self.rows, return_inverse=True)
@@ -169,7 +202,7 @@ class Bucket:
             # one field after another, which packs better than row by row
             packed = b"".join(np.ascontiguousarray(sums[name][i:j]).tobytes() for name in SUMS.names)
             found.append({"first_row": first, "n": int(j - i), "data": zstandard.compress(packed, 1)})
-        return pa.RecordBatch.from_pylist(found, pa.schema([("first_row", pa.int64()), ("n", pa.int64()), ("data", pa.binary())]))
+        return pa.Table.from_pylist(found, pa.schema([("first_row", pa.int64()), ("n", pa.int64()), ("data", pa.binary())]))
 
 
 def _add_up(parts: pa.Table) -> pa.Table:
@@ -204,25 +237,23 @@ def _vocabulary(rows: DataFrame, seed: int) -> Model:
     return Model(n, v, {w: i for i, (w, _) in enumerate(top)}, np.array([c for _, c in top], np.int64), seed)
 
 
-def _spread(rows: DataFrame, model: Model, buckets: int) -> DataFrame:
-    """All token occurrences, one partition per bucket: packed blocks of (word, context, text, times)."""
-    frequent, wide = model.frequent, OWN + len(model.frequent)
+def _spread(rows: DataFrame, model: Model) -> DataFrame:
+    """All token occurrences, dealt by bucket: packed blocks of (word, context, text, times)."""
+    frequent, buckets = model.frequent, model.buckets
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=1).compress
         for batch in slices(batches, "text", BLOCK_BYTES):
             distinct, place, sizes = tokens(batch["text"])
             own = np.array([frequent.get(w, -1) for w in distinct], np.int64)
-            before = np.where(own[place] < 0, OTHER, own[place] + OWN)
-            before = np.concatenate(([BEGIN], before[:-1]))
-            before[np.cumsum(sizes)[:-1]] = BEGIN
+            before = np.concatenate(([len(distinct) - 1], place[:-1]))  # a text begins after the end of another
             doc = np.repeat(np.arange(len(sizes)), sizes)
-            keys, times = np.unique((place * wide + before) * len(sizes) + doc, return_counts=True)
+            keys, times = np.unique((place * len(distinct) + before) * len(sizes) + doc, return_counts=True)
             keys, doc = np.divmod(keys, len(sizes))
-            word, context = np.divmod(keys, wide)
+            word, context = np.divmod(keys, len(distinct))
             doc = doc * 2 + batch["learn"].to_numpy(zero_copy_only=False)[doc]
-            mark = np.fromiter(map(zlib.crc32, distinct), np.int64, len(distinct))[word]
-            to = np.where(own[word] < 0, mark, mark + context * 2654435761) % buckets
+            mark = np.fromiter(map(zlib.crc32, distinct), np.int64, len(distinct))
+            to = np.where(own[word] < 0, mark[word], mark[word] + (mark[context] * 2654435761 >> 16)) % buckets
             order = np.argsort(to, kind="stable")
             word, context, doc, times, to = (x[order] for x in (word, context, doc, times, to))
             cuts = np.searchsorted(to, np.arange(buckets + 1))
@@ -231,46 +262,54 @@ def _spread(rows: DataFrame, model: Model, buckets: int) -> DataFrame:
             for b in np.flatnonzero(np.diff(cuts)).tolist():
                 part = slice(cuts[b], cuts[b + 1])
                 names, per = np.unique(word[part], return_counts=True)
+                earlier, ctx = np.unique(context[part], return_inverse=True)
                 found.append({"bucket": b, "first_row": first, "n": len(word[part]),
                               "words": squeeze(b" ".join([distinct[i] for i in names.tolist()])),
-                              "data": squeeze(np.concatenate([per, context[part], doc[part], times[part]]).astype("<i4").tobytes())})
+                              "contexts": squeeze(b" ".join([distinct[i] for i in earlier.tolist()])),
+                              "data": squeeze(np.concatenate([per, ctx, doc[part], times[part]]).astype("<i4").tobytes())})
             yield pa.RecordBatch.from_pylist(found, pa.schema([
-                ("bucket", pa.int64()), ("first_row", pa.int64()), ("n", pa.int64()), ("words", pa.binary()), ("data", pa.binary())]))
-
-    return materialized(rows.mapInArrow(send, "bucket long, first_row long, n long, words binary, data binary")
-                        .repartitionById(buckets, F.col("bucket").cast("int")))
-
-
-def _each_bucket(spread: DataFrame, model: Model, use, schema: str) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = [row for batch in batches for row in batch.to_pylist()]
-        if blocks:
-            number = blocks[0]["bucket"]
-            blocks.sort(key=lambda b: b["first_row"])  # the same seating whatever order blocks arrive in
-            yield use(Bucket(number, blocks, model))
-
-    return spread.mapInArrow(run, schema)
-
-
-def _sweep(spread: DataFrame, model: Model) -> None:
-    """Seat all customers once more and record the totals."""
-    def part(bucket: Bucket) -> pa.RecordBatch:
-        found = bucket.totals()
-        return pa.RecordBatch.from_pydict({"name": [k for k, _ in found], "i": [i for _, i in found],
-                                           "value": [float(v) for v in found.values()]})
-
-    rows = (_each_bucket(spread, model, part, "name string, i long, value double")
-            .groupBy("name", "i").agg(F.sum("value").alias("value")).collect())  # a few rows per frequent word
-    wide, n = OWN + len(model.frequent), len(model.frequent)
-    sums = {k: np.zeros(size) for k, size in (("customers", 1), ("tables", 1), ("frequent", n), ("context_tables", wide), ("context_counts", wide))}
-    for r in rows:
-        sums[r.name][r.i] = r.value
-    before = model.sweeps[-1] if model.sweeps else None
+                ("bucket", pa.int64()), ("first_row", pa.int64()), ("n", pa.int64()), ("words", pa.binary()), ("contexts", pa.binary()), ("data", pa.binary())]))
+
+    return materialized(rows.mapInArrow(send, "bucket long, first_row long, n long, words binary, contexts binary, data binary")
+                        .repartition(buckets, "bucket").sortWithinPartitions("bucket"))
+
+
+def _each_bucket(spread: DataFrame, mail: DataFrame, model: Model, use, schema: str) -> DataFrame:
+    """``use`` of each bucket and its seatings in the sweeps that ``mail`` is about."""
+    def run(key: tuple[pa.Scalar], blocks: pa.Table, mail: pa.Table) -> pa.Table:
+        # the same seating whatever order blocks arrive in
+        bucket = Bucket(key[0].as_py(), sorted(blocks.to_pylist(), key=lambda b: b["first_row"]), model)
+        sweeps: dict[int, list[dict]] = {}
+        for m in mail.to_pylist():
+            sweeps.setdefault(m["sweep"], []).append(m)
+        return use(bucket, [bucket.seating(sweeps[i]) for i in sorted(sweeps)])
+
+    return spread.groupBy("bucket").cogroup(mail.groupBy("bucket")).applyInArrow(run, schema)
+
+
+def _add_contexts(mail: pa.Table) -> pa.Table:
+    """Answers each bucket with the totals over all buckets of the contexts it named."""
+    seen: dict[bytes, int] = {}
+    places = [np.array([seen.setdefault(w, len(seen)) for w in zstandard.decompress(c).split(b" ")]) for c in mail["contexts"].to_pylist()]
+    totals = np.zeros((2, len(seen)), np.int64)
+    for place, data in zip(places, mail["data"].to_pylist()):
+        totals[:, place] += _unpack(data).reshape(2, -1)  # a bucket names a context once
+    answers = pa.array([_pack(totals[:, place]) for place in places], pa.binary())
+    return mail.select(["bucket", "sweep", "share"]).append_column("contexts", pa.nulls(len(places), pa.binary())).append_column("data", answers)
+
+
+def _sweep(spread: DataFrame, last: DataFrame, model: Model) -> DataFrame:
+    """Seat all customers once more, record the parent's totals and return the buckets' mail."""
+    sent = materialized(_each_bucket(spread, last, model, lambda b, seatings: b.sweep(seatings[-1] if seatings else None), f"{MAIL}, {SUM}"))
+    rows = sent.select(F.explode("sums").alias("s")).groupBy("s.i").agg(F.sum("s.value").alias("value")).collect()  # a row per frequent word
+    sums = {r.i: r.value for r in rows}
+    customers = np.array([sums.get(i, 0.0) for i in range(len(model.frequent))])
     rng = np.random.default_rng([model.seed, len(model.sweeps), 1 << 40])
-    tables = draw_tables(sums["frequent"].astype(np.int64), np.full(n, model.parent_opening(before)), model.parent_discount, rng)
-    model.context_counts = sums["context_counts"]
-    model.sweeps.append(Sweep(sums["context_tables"], float(sums["customers"][0]), float(sums["tables"][0] + tables.sum()),
-                              sums["frequent"], tables.astype(float)))
+    tables = draw_tables(customers.astype(np.int64), np.full(len(customers), model.parent_opening(model.sweeps[-1] if model.sweeps else None)),
+                         model.parent_discount, rng)
+    model.sweeps.append(Sweep(sums.get(-1, 0.0), sums.get(-2, 0.0) + float(tables.sum()), customers, tables.astype(float)))
+    sent = sent.drop("sums")
+    return materialized(sent.where("share >= 0").groupBy("share").applyInArrow(_add_contexts, MAIL).unionByName(sent.where("share < 0")))
 
 
 def score_texts(docs: DataFrame, learn: Column, sweeps: int = 4, burn_in: int = 2, seed: int = 42) -> DataFrame:
@@ -290,10 +329,12 @@ def score_texts(docs: DataFrame, learn: Column, sweeps: int = 4, burn_in: int =
                        F.coalesce(learn, F.lit(False)).alias("learn"))
     model = _vocabulary(rows, seed)
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    spread = _spread(rows, model, max(1, math.ceil(size / 6 / BUCKET)))
+    model.buckets = max(1, math.ceil(size / 6 / BUCKET))
+    spread, mail = _spread(rows, model), [docs.sparkSession.createDataFrame([], MAIL)]
     for _ in range(sweeps):
-        _sweep(spread, model)
-    parts = _each_bucket(spread, model, lambda b: b.scores(burn_in), "first_row long, n long, data binary")
+        mail.append(_sweep(spread, mail[-1], model))
+    parts = _each_bucket(spread, reduce(DataFrame.unionByName, mail[burn_in + 1:]), model, lambda b, seatings: b.scores(seatings),
+                         "first_row long, n long, data binary")
     sums = parts.groupBy("first_row").applyInArrow(
         _add_up, "row long, n_tokens long, n_known long, base_score double, score double")
     return (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id").join(sums, "row", "left")

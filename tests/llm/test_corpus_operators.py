@@ -12,8 +12,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from sessionkit.llm import (boilerplate, decontaminate, language_model, mixture, packing, quality, secrets, sharding,
-                            simhash, token_files, trigrams, warc)
+from sessionkit.llm import (boilerplate, decontaminate, language_model, mixture, packing, quality, seating, secrets,
+                            sharding, simhash, token_files, trigrams, warc)
 
 BLANK = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, rank string, n_words string, shard string"
@@ -193,3 +193,13 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark):
     assert len(scored) == 202 and sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
     assert {r.doc_id: (r.n_tokens, r.n_known) for r in held if r.doc_id > 199} == {200: (1, 1), 201: (2, 1)}
     assert all(r.score < 0 and r.train_tokens == 150 * 81 for r in scored)
+
+
+def test_every_preceding_word_is_a_context_of_its_own(spark):
+    filler = " ".join(f"f{i % 500}" for i in range(45_000))  # made-up words; each pair below is a tiny share of all tokens
+    rows = [(0, filler)] + [(1 + i, "left one right two") for i in range(2)] + [(3, "left one"), (4, "left two")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2, "doc_id").checkpoint()
+    pairs = [(5 + i, f"a{i} b{i} " * 2) for i in range(300)] + [(400, "a7 b7"), (401, "a7 b8")]
+    docs = docs.union(spark.createDataFrame(pairs, docs.schema)).checkpoint()
+    score = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") < 400).collect()}
+    assert score[400] > score[401] + 1  # b7 always follows a7, and b8 never does
