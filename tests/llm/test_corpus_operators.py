@@ -203,3 +203,18 @@ def test_every_preceding_word_is_a_context_of_its_own(spark):
     docs = docs.union(spark.createDataFrame(pairs, docs.schema)).checkpoint()
     score = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") < 400).collect()}
     assert score[400] > score[401] + 1  # b7 always follows a7, and b8 never does
+
+
+@pytest.mark.parametrize("customers, opening, discount", [(41, 30, 0.7), (200, 300, 0.8), (2000, 1, 0.8), (2000, 30, 0.8), (2000, 300, 0.8)])
+def test_table_counts_have_their_exact_mean(customers, opening, discount):
+    ways = np.full(customers + 1, -np.inf)
+    ways[0], t = 0.0, np.arange(customers + 1)
+    for c in range(customers):
+        more = np.append(-np.inf, ways[:-1])
+        ways = np.logaddexp(np.log(np.maximum(c - discount * t, 1e-300)) + ways, more)
+    odds = ways[1:] + t[1:] * np.log(opening)
+    odds = np.exp(odds - odds.max()) / np.exp(odds - odds.max()).sum()
+    mean = (odds * t[1:]).sum()
+    error = np.sqrt((odds * (t[1:] - mean) ** 2).sum() / 20_000)
+    drawn = seating.draw_tables(np.full(20_000, customers), np.full(20_000, float(opening)), discount, np.random.default_rng(0))
+    assert abs(drawn.mean() - mean) < 5 * error
