@@ -52,24 +52,39 @@ def _uniform(seed: int) -> Column:
     return (draw + 0.5) / F.lit(float(1 << 53))
 
 
-def _rank(share: Column, preference: Column, uniform: Column) -> Column:
+def _rank(scale: Column, preference: Column, uniform: Column) -> Column:
     """Random odds over inclusion odds, scaled into (0, 1); smaller ranks are taken first."""
-    chance = F.least(share * preference, F.lit(1.0))
+    chance = F.least(scale * preference, F.lit(1.0))
     odds = uniform / (1 - uniform) * (1 - chance) / chance
     return F.when(chance > 0, odds / (1 + odds)).otherwise(1.0)
 
 
 def preference() -> Column:
-    """Relative chance of a text's extra copy: grows with its length in bytes, from 0.5 to 1.5."""
+    """Relative chance of a text's extra copy: grows with its length in bytes, from 0.5 to 1.5, in steps of 1/1024."""
     size = F.octet_length(F.coalesce(F.col("text"), F.lit(""))).cast("double")
-    return 0.5 + size / (size + 2000)
+    return F.round((0.5 + size / (size + 2000)) * 1024) / 1024
+
+
+def _scales(sized: DataFrame, part: DataFrame) -> DataFrame:
+    """Per source the factor that turns preferences into chances whose expected words are the wanted ones.
+
+    Texts whose chance would pass 1 are certain; the others share what is left.
+    Preferences have few levels, so a source has few rows here.
+    """
+    higher = Window.partitionBy("_s").orderBy(F.desc("_p")).rowsBetween(Window.unboundedPreceding, -1)
+    rest = Window.partitionBy("_s").orderBy(F.desc("_p")).rowsBetween(0, Window.unboundedFollowing)
+    return (sized.where("size > 0").groupBy("source", "_p").agg(F.sum("size").alias("words"))
+            .join(part.where("share > 0"), F.col("source").eqNullSafe(F.col("_s")))
+            .withColumn("scale", (F.col("_want") - F.coalesce(F.sum("words").over(higher), F.lit(0)))
+                        / F.sum(F.col("words") * F.col("_p")).over(rest))
+            .where("scale * _p < 1").groupBy(F.col("_s").alias("_k")).agg(F.max_by("scale", "_p").alias("scale")))
 
 
 def mixture_plan(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float = 3.0, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """Word counts per document, and per source what to take.
 
     The second frame has source, source_size, target, copies (whole copies that
-    every document gives) and the ranks that give one copy more: those before
+    every document gives) and what gives one copy more: ranks before
     the cut, and up to ``FILLERS`` documents whose sizes best fill what is then
     missing (long documents would otherwise leave small sources off target).
     The cut is found from word sums per rank step, then among the documents of
@@ -82,8 +97,11 @@ def mixture_plan(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: fl
     targets = materialized(source_targets(sources, weights, most).withColumn("copies", F.floor(ratio + 1e-9)).withColumn(
         "share", F.greatest(ratio - F.col("copies"), F.lit(0.0))))
     part = targets.select(F.col("source").alias("_s"), "share", (F.col("share") * F.col("source_size")).alias("_want"))
+    scales = materialized(_scales(sized, part))
+    targets = targets.join(scales, F.col("source").eqNullSafe(F.col("_k")), "left").drop("_k")
+    part = part.join(scales, F.col("_s").eqNullSafe(F.col("_k"))).drop("_k")
     ranked = (sized.join(part, F.col("source").eqNullSafe(F.col("_s"))).where("share > 0")
-              .select("source", "size", "_want", _rank(F.col("share"), F.col("_p"), F.col("_u")).alias("rank"))
+              .select("source", "size", "_want", "_u", _rank(F.col("scale"), F.col("_p"), F.col("_u")).alias("rank"))
               .withColumn("step", F.floor(F.col("rank") * STEPS)))
     before = Window.partitionBy("source").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     steps = (ranked.groupBy("source", "step", "_want").agg(F.sum("size").alias("words"))
@@ -102,12 +120,12 @@ def mixture_plan(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: fl
         cuts = materialized(cuts)
         best = (ranked.join(cuts, F.col("source").eqNullSafe(F.col("_s")))
                 .where(~_picked() & F.col("size").between(1, gap)).groupBy(F.col("source").alias("_c"))
-                .agg(F.max_by(F.struct("rank", "size"), F.struct("size", "rank")).alias("_best")))
+                .agg(F.max_by(F.struct("_u", "size"), F.struct("size", "_u")).alias("_best")))
         cuts = (cuts.join(best, F.col("_s").eqNullSafe(F.col("_c")), "left")
                 .select("_s", "below", "upto", (F.col("_got") + F.coalesce("_best.size", F.lit(0))).alias("_got"),
-                        F.array_compact(F.array_append("fillers", F.col("_best.rank"))).alias("fillers")))
+                        F.array_compact(F.array_append("fillers", F.col("_best._u"))).alias("fillers")))
     plan = (targets.join(cuts, F.col("source").eqNullSafe(F.col("_s")), "left")
-            .select("source", "source_size", "target", "copies", "share", F.coalesce("below", F.lit(2.0)).alias("below"),
+            .select("source", "source_size", "target", "copies", "share", "scale", F.coalesce("below", F.lit(2.0)).alias("below"),
                     F.coalesce("upto", F.lit(-1.0)).alias("upto"),
                     F.coalesce("fillers", F.array().cast("array<double>")).alias("fillers")))
     return sized, materialized(plan)
@@ -115,13 +133,13 @@ def mixture_plan(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: fl
 
 def _picked() -> Column:
     return ((F.col("rank") < F.col("below")) | (F.col("rank") <= F.col("upto"))
-            | F.array_contains("fillers", F.col("rank")))
+            | F.array_contains("fillers", F.col("_u")))
 
 
 def _with_copies(rows: DataFrame) -> DataFrame:
     """Adds how often the mix takes each document."""
     extra = (F.col("share") > 0) & _picked()
-    return (rows.withColumn("rank", _rank(F.col("share"), F.col("_p"), F.col("_u")))
+    return (rows.withColumn("rank", _rank(F.col("scale"), F.col("_p"), F.col("_u")))
             .withColumn("times", F.col("copies") + extra.cast("long")))
 
 

@@ -125,6 +125,15 @@ def test_mixture_meets_targets_and_reruns_agree(docs):
     assert mixture.mixed_documents(docs).columns == docs.columns
 
 
+def test_sources_of_long_texts_meet_their_target(spark):
+    rows = [(i, "word " * (12_000 + i), "a") for i in range(60)] + [(100 + i, "word " * (12_000 + i), "b") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3, "doc_id").checkpoint()
+    mixed = mixture.mixture(docs, weights=(0.7, 1.3)).groupBy("source_size", "target").agg(F.sum("taken").alias("taken")).collect()
+    whole = mixture.mixture(docs, weights=(0.7, 1.3)).where("doc_id < 100").agg(F.sum("taken"), F.max("target")).first()
+    assert sum(r.taken for r in mixed) == pytest.approx(sum(12_000 + i for i in range(60)) * 2, rel=0.03)
+    assert whole[0] == pytest.approx(whole[1], rel=0.03)
+
+
 def test_packing_returns_every_value():
     rng = np.random.default_rng(0)
     lengths = np.array([1, 5, 1024, 3000, 8])
