@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,48 +26,59 @@ END_ID = 1
 DOCS = np.dtype([("id", "<i8"), ("known", "u1"), ("blocks", "<u4"), ("ids", "<u8")])
 #: Words encoded at a time, and ids packed or unpacked at a time; both bound a task's memory.
 WORDS, IDS = 5_000, 1 << 18
-#: Text bytes encoded at a time, and word pieces whose ids a worker remembers before it starts afresh.
+#: Text bytes encoded at a time, and words whose ids a worker remembers before it starts afresh.
 TEXT_BYTES, REMEMBERED = 8 << 20, 600_000
 
 
 @lru_cache(maxsize=1)
 def _loaded(tokenizer_file: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """The tokenizer and the pieces it has encoded, kept for the later tasks of a worker."""
+    """The tokenizer and the words it has encoded, kept for the later tasks of a worker."""
     return Tokenizer.from_file(tokenizer_file), {}
 
 
+#: Splits that drop white space, and normalizers that treat the text on either side of it alone.
+DROPS_BLANKS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+APART = ({"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "})
+
+
+@lru_cache(maxsize=1)
+def _word_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether the words between ASCII blanks, encoded one by one, surely give the ids of the whole text."""
+    settings = json.loads(tokenizer.to_str())
+    norm, split = settings["normalizer"] or {"type": "Sequence", "normalizers": []}, settings["pre_tokenizer"] or {}
+    first = split["pretokenizers"][0] if split.get("pretokenizers") else split
+    drops = first.get("type") in ("Whitespace", "WhitespaceSplit") or first == {
+        "type": "Split", "pattern": {"Regex": DROPS_BLANKS}, "behavior": "Removed", "invert": True}
+    return (drops and all(n in APART for n in norm.get("normalizers", [norm])) and not settings["truncation"] and not settings["padding"]
+            and not any(re.search(r"\s", t["content"]) for t in settings["added_tokens"]))
+
+
 def encode_texts(texts: pa.Array, tokenizer: Tokenizer, end_id: int = END_ID,
                  known: dict[str, bytes] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Token ids of each text with ``end_id`` appended, as (ids laid end to end, ids per text) chunks.
 
-    The vocabulary drops white space and never joins text across it, so each
-    distinct piece is encoded once and its ids are reused, also by later calls
-    that share ``known``.
+    If the tokenizer drops white space and never joins text across it, each
+    distinct word is encoded once, as written, and its ids are reused, also by
+    later calls that share ``known``.  Otherwise texts are encoded whole.
     """
-    known = {} if known is None else known
-    words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    texts = pc.fill_null(texts, "")
+    if _word_by_word(tokenizer):
+        known, words = {} if known is None else known, pc.ascii_split_whitespace(texts)
+    else:
+        known, words = {}, pa.ListArray.from_arrays(pa.array(range(len(texts) + 1), pa.int32()), texts)
     counts = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
     coded = words.flatten().dictionary_encode()
-    # the vocabulary ignores case and never joins a letter to a full stop or comma, so words share pieces;
-    # a word that may hold a special token is left as it is
-    plain = pc.if_else(pc.match_substring(coded.dictionary, "<|"), coded.dictionary, pc.ascii_lower(coded.dictionary))
-    parts = pc.ascii_split_whitespace(pc.replace_substring_regex(plain, r"([A-Za-z])([.,])", r"\1 \2"))
-    per_word = pc.list_value_length(parts).to_numpy(zero_copy_only=False)
-    parts = parts.flatten().dictionary_encode()
-    distinct, part = parts.dictionary.to_pylist(), parts.indices.to_numpy()
+    distinct = coded.dictionary.to_pylist()
     if len(known) > REMEMBERED:
         known.clear()
-    new = [piece for piece in distinct if piece not in known]
+    new = [word for word in distinct if word not in known]
     for at in range(0, len(new), WORDS):
         some = new[at:at + WORDS]
         coded_ids = (array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(some, add_special_tokens=False))
         known.update(zip(some, coded_ids))
-    found = [known[piece] for piece in distinct]
-    n = np.fromiter(map(len, found), np.int64, len(found)) // 4
-    ids = np.frombuffer(b"".join(found), np.uint32)
-    ids = ids[np.repeat((np.cumsum(n) - n)[part], n[part]) + within(n[part])]
-    size = np.bincount(np.repeat(np.arange(len(per_word)), per_word), n[part], len(per_word)).astype(np.int64)
-    ids, size = np.append(ids, np.uint32(end_id)), np.append(size, 1)
+    found = [known[word] for word in distinct]
+    size = np.append(np.fromiter(map(len, found), np.int64, len(found)) // 4, 1)
+    ids = np.append(np.frombuffer(b"".join(found), np.uint32), np.uint32(end_id))
     first = np.cumsum(size) - size
     place = coded.indices.to_numpy()
     ends = np.cumsum(counts)

@@ -151,6 +151,17 @@ def test_token_files_return_the_tokenizers_ids(docs):
         start += len(ids)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_texts_are_encoded_as_written(name):
+    # made-up words with separate combining marks, and blanks that some vocabularies keep
+    texts = ["T\u0308ur H\u0331a. J\u030c,x W\u030a", "Two  Blanks\n and End.Next ", None, "", " a"]
+    tokenizer = token_files.Tokenizer.from_file(token_files.default_tokenizer().replace("word_bpe_49k.json", name))
+    chunks = list(token_files.encode_texts(token_files.pa.array(texts), tokenizer))
+    expected = [tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for t in texts]
+    assert np.concatenate([ids for ids, _ in chunks]).tolist() == sum(expected, [])
+    assert np.concatenate([per for _, per in chunks]).tolist() == [len(e) for e in expected]
+
+
 def test_shards_are_exact_and_complete(docs):
     rows = sharding.shuffled_shards(docs, 4, bin_rows=2).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(_texts())))
