@@ -13,4 +13,7 @@ the ``documents`` or ``pages`` table of a folder:
 ``token_files``   token ids in patched frame-of-reference blocks
 ``warc``          indexed web archives
 ``sharding``      uniform shuffle into shards of exact size
+``prefix_tree``   beginnings that conversations share
+``chat_format``   conversations as training text with a loss mask
+``manifest``      Merkle manifest that single documents are checked against
 """
