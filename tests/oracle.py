@@ -54,8 +54,8 @@ def frames_equal(got: pd.DataFrame, want: pd.DataFrame, rel: float = 1e-9) -> st
     w = want.sort_values(key, na_position="first", kind="mergesort").reset_index(drop=True)
     for c in cols:
         for i, (a, b) in enumerate(zip(g[c].tolist(), w[c].tolist())):
-            a_na = a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NaT
-            b_na = b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT
+            a_na = a is None or a is pd.NaT or a is pd.NA or (isinstance(a, float) and math.isnan(a))
+            b_na = b is None or b is pd.NaT or b is pd.NA or (isinstance(b, float) and math.isnan(b))
             if a_na or b_na:
                 if a_na != b_na:
                     return f"{c} row {i}: {a!r} vs {b!r}"

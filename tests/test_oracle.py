@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from sessionkit.plans import behaviour, incremental, ingest, jobs, products, quality, sessions, stats, traffic
+from sessionkit.plans import behaviour, curation, incremental, ingest, jobs, products, quality, sessions, stats, traffic
 from tests import oracle
 
 CASES = {
@@ -68,6 +68,10 @@ CASES = {
                                     incremental.SESSIONS_UPSERT_FROM_EVENTS_SQL),
     "incremental_session_batches": (incremental.incremental_session_batches,
                                     incremental.INCREMENTAL_SESSION_BATCHES_SQL),
+    "curated_events_job": (curation.curated_events_job, curation.CURATED_EVENTS_JOB_SQL),
+    "revenue_report_job": (curation.revenue_report_job, curation.REVENUE_REPORT_JOB_SQL),
+    "campaign_attribution_job": (curation.campaign_attribution_job, curation.CAMPAIGN_ATTRIBUTION_JOB_SQL),
+    "cart_outcomes_job": (curation.cart_outcomes_job, curation.CART_OUTCOMES_JOB_SQL),
     "session_funnel": (behaviour.session_funnel, behaviour.SESSION_FUNNEL_SQL),
     "product_co_view_pairs": (behaviour.product_co_view_pairs, behaviour.PRODUCT_CO_VIEW_PAIRS_SQL),
     "canonical_category_sessions": (quality.canonical_category_sessions, quality.CANONICAL_CATEGORY_SESSIONS_SQL),
