@@ -10,7 +10,9 @@ or an unquoted text that does not start with a quote.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionkit.functions.time import parse_utc
@@ -119,33 +121,48 @@ def ingest_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejected
 
 
-def file_lines(files: DataFrame, root: str) -> DataFrame:
-    """Physical lines of whole-text files: file name relative to ``root``, 1-based number, text."""
-    prefix = root.rstrip("/") + "/"
-    path = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", ""))
-    rel = F.when(path.startswith(prefix), path.substr(F.lit(len(prefix) + 1), F.length(path)))
-    rel = F.coalesce(rel, path)
-    parts = files.select(rel.alias("file_name"), F.posexplode(F.split("value", "\n")).alias("_pos", "line"))
-    return parts.select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+def path_below(root: str) -> Column:
+    """A scanned file's path relative to ``root``, as its name is written in the folder."""
+    plain = lambda path: F.url_decode(F.replace(F.regexp_replace(path, r"^file:(//)?", ""), F.lit("+"), F.lit("%2B")))
+    path, prefix = plain(F.col("_metadata.file_path")), re.sub(r"^file:(//)?", "", root).rstrip("/") + "/"
+    return F.when(path.startswith(prefix), path.substr(F.lit(len(prefix) + 1), F.length(path))).otherwise(path)
 
 
-def read_event_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Read headered CSV event files below ``root`` permissively, one row per data line.
+def numbered_lines(files: DataFrame, name: Column) -> DataFrame:
+    """Lines of scanned text ``files`` with file_name and 1-based line_no.
 
-    Columns keep the export's header names, all text, with ``file_name``
-    (relative to ``root``) and ``line_no``.  Empty lines and header lines are
-    skipped wherever they occur.  Each file is read whole by one task, which
-    lets every line keep its number; export files are size-bounded chunks.
+    Spark cuts large files into splits that tasks read on their own.  A line's
+    number is its place in its split plus the lines of the file's earlier
+    splits, of which there is one row each.  Files of the same name follow each
+    other in the order of their paths.
     """
-    files = (spark.read.option("recursiveFileLookup", True)
-             .text(root, wholetext=True).select("value", "_metadata"))
-    lines = file_lines(files, _local_root(root))
-    tok = tokenized(lines).where(~F.col("_skip"))
-    return permissive_fields(tok.drop("line"))
+    lines = files.select(name.alias("file_name"), F.col("value").alias("line"), F.col("_metadata.file_path").alias("_path"),
+                         F.col("_metadata.file_block_start").alias("_split"), F.monotonically_increasing_id().alias("_at"))
+    splits = lines.groupBy("file_name", "_path", "_split").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("_path", "_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_path", "_split", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    return lines.join(offsets, ["_path", "_split"]).select("file_name", (F.col("_at") + F.col("_offset")).alias("line_no"), "line")
+
 
+def read_event_csv(spark: SparkSession, root: str, name_column: str | None = None) -> DataFrame:
+    """Read headered CSV event files below ``root`` permissively, one row per data line.
+
+    Columns keep the export's header names, all text, with ``file_name`` and
+    ``line_no``.  Empty lines and header lines are skipped wherever they occur;
+    lines end with a line feed.  Large files are split between tasks.
 
-def _local_root(root: str) -> str:
-    return root[len("file:"):] if root.startswith("file:") else root
+    A file is named by its path below ``root``.  With ``name_column``, ``root`` is
+    partitioned by that column, whose values are the names; they may hold any
+    character, and a name's lines may lie in several files.  Spark leaves out
+    files whose own name begins with ``_`` or a dot, so exports with such names
+    need the partitioned form.
+    """
+    reader = spark.read.option("lineSep", "\n")
+    if name_column:
+        lines = numbered_lines(reader.schema(f"value string, `{name_column}` string").text(root), F.col(name_column))
+    else:
+        lines = numbered_lines(reader.option("recursiveFileLookup", True).text(root), path_below(root))
+    return permissive_fields(tokenized(lines).where(~F.col("_skip")).drop("line"))
 
 
 EXPORT_SCHEMA = "category string, product string, userId string, eventTime string, eventType string"
@@ -154,9 +171,9 @@ EXPORT_SCHEMA = "category string, product string, userId string, eventTime strin
 def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headered CSV exports with Spark's CSV source, split across tasks.
 
-    Unlike :func:`read_event_csv` this does not keep line numbers, so large
-    files are split into many tasks.  Fields bind by position to the export
-    header; values stay text (see :func:`bind_csv_events` for typing).
+    Unlike :func:`read_event_csv` this does not number lines, which saves a scan.
+    Fields bind by position to the export header; values stay text (see
+    :func:`bind_csv_events` for typing).
     """
     rows = (spark.read.schema(EXPORT_SCHEMA)
             .options(header="true", quote='"', escape='"', mode="PERMISSIVE", multiLine="false",
