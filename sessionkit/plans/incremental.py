@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionkit.functions.time import epoch_second, utc_date
 from sessionkit.operators.intervals import merge_intervals
+from sessionkit.operators.sessions import with_duration
 from sessionkit.plans.common import run_folder, session_events
+from sessionkit.plans.session_store import read_sessions, update_sessions
 from sessionkit.plans.sessions import merge_fragments
 from sessionkit.plans.sql import sessions_cte
 from sessionkit.sources.events import bind_events
@@ -88,57 +89,12 @@ SELECT user_id, category, min(s) AS session_start, max(e) AS session_end, CAST(s
 FROM numbered GROUP BY user_id, category, seq"""
 
 
-def _done_batches(spark: SparkSession, done_path: str) -> set:
-    try:
-        return {r[0] for r in spark.read.parquet(done_path).select("batch").distinct().collect()}
-    except Exception as e:  # no batch recorded yet
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return set()
-        raise
-
-
-def incremental_sessions(spark: SparkSession, events: DataFrame, out: str, gap: int = 300,
-                         stop_after: int | None = None) -> DataFrame | None:
-    """Sessionize ``events`` in daily batches of received time, restartably.
-
-    Batch d merges the events received on UTC day d into the table written
-    by the previous batch and writes the result to ``tables/batch=d``
-    (replacing any partial output of an interrupted attempt); then d is
-    recorded under ``done``.  A restarted run skips recorded batches and
-    continues from the last written table.  The list of batch days (one row
-    per day) is the only thing brought to the driver.  ``stop_after`` ends the
-    run after that many new batches, to exercise restarts.
-    """
-    done_path, tables = f"{out}/done", f"{out}/tables"
-    ev = events.withColumn("_batch", F.date_format(utc_date("received_time"), "yyyyMMdd"))
-    days = sorted(r[0] for r in ev.select("_batch").distinct().collect())
-    done = _done_batches(spark, done_path)
-    previous = max((d for d in days if d in done), default=None)
-    ran = 0
-    for day in days:
-        if day in done:
-            continue
-        if stop_after is not None and ran >= stop_after:
-            return None
-        batch = ev.where(F.col("_batch") == day).drop("_batch")
-        if previous is None:
-            stored = spark.createDataFrame([], "user_id string, category string, session_start timestamp, "
-                                               "session_end timestamp, n_events long")
-        else:
-            stored = spark.read.parquet(f"{tables}/batch={previous}")
-        write_parquet(upsert_sessions(stored, batch, gap), f"{tables}/batch={day}")
-        spark.createDataFrame([(day,)], "batch string").write.mode("append").parquet(done_path)
-        previous, ran = day, ran + 1
-    final = spark.read.parquet(f"{tables}/batch={previous}")
-    return final.withColumn("duration_s", epoch_second("session_end") - epoch_second("session_start") + 1)
-
-
 def incremental_session_batches(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Session table built batch by batch over days of arrival; equals one run over all events."""
     out = run_folder(spark, "incremental_sessions", out_dir)
     events = bind_events(read_table(spark, base_dir, "shop_events"),
                          columns=["event_id", "user_id", "category", "event_time", "received_time"])
-    return incremental_sessions(spark, events, out)
+    return with_duration(read_sessions(spark, update_sessions(spark, events, out)))
 
 
 INCREMENTAL_SESSION_BATCHES_SQL = "WITH " + sessions_cte(300) + """

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from sessionkit.plans import incremental, ingest, jobs
+from sessionkit.plans import incremental, ingest, jobs, session_store
+from sessionkit.functions.time import utc_date
 from sessionkit.plans.common import session_events
 from sessionkit.operators.sessions import gap_session_table
 from sessionkit.sources.events import bind_events
@@ -54,14 +55,14 @@ def test_incremental_batches_restart_anywhere(spark, data_root, scratch):
     events = bind_events(read_table(spark, base, "shop_events"),
                          columns=["event_id", "user_id", "category", "event_time", "received_time"])
     out = os.path.join(scratch, "inc")
-    assert incremental.incremental_sessions(spark, events, out, stop_after=3) is None
-    assert incremental.incremental_sessions(spark, events, out, stop_after=5) is None
-    final = incremental.incremental_sessions(spark, events, out)
+    assert len(session_store.update_sessions(spark, events, out, stop_after=3).batches) == 3
+    assert len(session_store.update_sessions(spark, events, out, stop_after=5).batches) == 8
+    final = incremental.incremental_session_batches(spark, base, out)
     once = gap_session_table(events).select("user_id", "category", "session_start", "session_end",
                                             "n_events", "duration_s")
     assert _rows(final.select(*once.columns)) == _rows(once)
-    done = spark.read.parquet(os.path.join(out, "done"))
-    assert done.count() == done.distinct().count()
+    done = session_store.read_manifest(spark, out)
+    assert done.version == len(done.batches) == events.select(utc_date("received_time")).distinct().count()
 
 
 def test_day_partitions_replace_only_present_dates(spark, data_root, scratch):
