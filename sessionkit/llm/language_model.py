@@ -48,8 +48,9 @@ def tokens(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
     sizes = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
     coded = words.flatten().dictionary_encode()
-    distinct = coded.dictionary.cast(pa.binary()).to_pylist() + [END]
-    place, of = coded.indices.to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+    order = pc.sort_indices(coded.dictionary)  # names in order pack better
+    distinct = coded.dictionary.take(order).cast(pa.binary()).to_pylist() + [END]
+    place, of = np.argsort(order.to_numpy())[coded.indices.to_numpy()], np.repeat(np.arange(len(sizes)), sizes)
     if b"" in distinct[:-1]:  # blanks at an edge of a text leave empty pieces
         real = place != distinct.index(b"")
         place, of = place[real], of[real]
@@ -101,12 +102,30 @@ class Seating:
     context_counts: np.ndarray
 
 
-def _pack(values: np.ndarray) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(values, "<i8").tobytes(), 1)
+def _pack(values: np.ndarray, kind: str = "<i8") -> bytes:
+    """Whole numbers, all their lowest bytes first: the higher ones are mostly zero and pack to nothing."""
+    raw = np.ascontiguousarray(values, kind).reshape(-1, 1).view(np.uint8)
+    return zstandard.compress(raw.T.tobytes(), 1)
 
 
-def _unpack(data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), "<i8")
+def _unpack(data: bytes, kind: str = "<i8") -> np.ndarray:
+    raw = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(raw.T).view(kind).ravel()
+
+
+def _pack_names(names: list[bytes]) -> bytes:
+    return zstandard.compress(b" ".join([*names, b""]), 1)  # a blank after each name
+
+
+def _unpack_names(packed: list[bytes]) -> tuple[list[bytes], list[np.ndarray]]:
+    """Distinct names of several packs, and each pack's names as numbers among them."""
+    raw = [zstandard.decompress(p) for p in packed]
+    text = b"".join(raw)
+    ends = np.flatnonzero(np.frombuffer(text, np.uint8) == 32) + 1
+    names = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(np.insert(ends, 0, 0)), pa.py_buffer(text)])
+    coded = names.dictionary_encode()
+    cuts = np.searchsorted(ends, np.cumsum([len(r) for r in raw])[:-1], side="right")
+    return [n[:-1] for n in coded.dictionary.to_pylist()], np.split(coded.indices.to_numpy().astype(np.int64), cuts)
 
 
 class Bucket:
@@ -115,22 +134,19 @@ class Bucket:
     def __init__(self, number: int, blocks: list[dict], model: Model):
         self.number, self.model = number, model
         self.blocks = np.array([b["first_row"] for b in blocks], np.int64)
-        words: dict[bytes, int] = {}
-        contexts: dict[bytes, int] = {}
+        words, own_words = _unpack_names([b["words"] for b in blocks])
+        self.contexts, own_contexts = _unpack_names([b["contexts"] for b in blocks])
         parts = []
-        for b in blocks:
+        for b, own, before in zip(blocks, own_words, own_contexts):
             n = b["n"]
-            own, before = (np.array([seen.setdefault(w, len(seen)) for w in zstandard.decompress(b[name]).split(b" ")], np.int64)
-                           for name, seen in (("words", words), ("contexts", contexts)))
-            per, ctx, doc, times = np.split(np.frombuffer(zstandard.decompress(b["data"]), "<i4"), np.cumsum([len(own), n, n]))
+            per, ctx, doc, times = np.split(_unpack(b["data"], "<i4"), np.cumsum([len(own), n, n]))
             parts.append(((np.repeat(own, per) << 32) + before[ctx], b["first_row"] + (doc >> 1).astype(np.int64), doc & 1, times))
         keys, self.rows, learn, self.times = (np.concatenate(x) for x in zip(*parts))
         pairs, self.pair = np.unique(keys, return_inverse=True)
         self.word, self.context = pairs >> 32, pairs & 0xFFFFFFFF
         self.count = np.bincount(self.pair, self.times * learn, len(pairs)).astype(np.int64)
-        self.contexts = list(contexts)
         #: Contexts ordered by the share that adds up their totals, and where each share begins.
-        share = np.fromiter(map(zlib.crc32, self.contexts), np.int64, len(contexts)) % model.buckets
+        share = np.fromiter(map(zlib.crc32, self.contexts), np.int64, len(self.contexts)) % model.buckets
         self.dealt = np.argsort(share, kind="stable")
         self.cuts = np.searchsorted(share[self.dealt], np.arange(model.buckets + 1))
         #: Number of the frequent word, or -1.
@@ -176,7 +192,7 @@ class Bucket:
         totals = np.stack([np.bincount(self.context, x, len(self.contexts)) for x in (tables, self.count)])
         for share in np.flatnonzero(np.diff(self.cuts)).tolist():
             some = self.dealt[self.cuts[share]:self.cuts[share + 1]]
-            mail.append({"share": share, "contexts": zstandard.compress(b" ".join([self.contexts[i] for i in some.tolist()]), 1),
+            mail.append({"share": share, "contexts": _pack_names([self.contexts[i] for i in some.tolist()]),
                          "data": _pack(totals[:, some]), "sums": []})
         return pa.Table.from_pylist([{"bucket": self.number, "sweep": number} | m for m in mail], pa.schema([
             ("bucket", pa.int64()), ("sweep", pa.int32()), ("share", pa.int32()), ("contexts", pa.binary()), ("data", pa.binary()),
@@ -242,7 +258,6 @@ def _spread(rows: DataFrame, model: Model) -> DataFrame:
     frequent, buckets = model.frequent, model.buckets
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        squeeze = zstandard.ZstdCompressor(level=1).compress
         for batch in slices(batches, "text", BLOCK_BYTES):
             distinct, place, sizes = tokens(batch["text"])
             own = np.array([frequent.get(w, -1) for w in distinct], np.int64)
@@ -264,14 +279,22 @@ def _spread(rows: DataFrame, model: Model) -> DataFrame:
                 names, per = np.unique(word[part], return_counts=True)
                 earlier, ctx = np.unique(context[part], return_inverse=True)
                 found.append({"bucket": b, "first_row": first, "n": len(word[part]),
-                              "words": squeeze(b" ".join([distinct[i] for i in names.tolist()])),
-                              "contexts": squeeze(b" ".join([distinct[i] for i in earlier.tolist()])),
-                              "data": squeeze(np.concatenate([per, ctx, doc[part], times[part]]).astype("<i4").tobytes())})
+                              "words": _pack_names([distinct[i] for i in names.tolist()]),
+                              "contexts": _pack_names([distinct[i] for i in earlier.tolist()]),
+                              "data": _pack(np.concatenate([per, ctx, doc[part], times[part]]), "<i4")})
             yield pa.RecordBatch.from_pylist(found, pa.schema([
                 ("bucket", pa.int64()), ("first_row", pa.int64()), ("n", pa.int64()), ("words", pa.binary()), ("contexts", pa.binary()), ("data", pa.binary())]))
 
-    return materialized(rows.mapInArrow(send, "bucket long, first_row long, n long, words binary, contexts binary, data binary")
-                        .repartition(buckets, "bucket").sortWithinPartitions("bucket"))
+    dealt = (rows.mapInArrow(send, "bucket long, first_row long, n long, words binary, contexts binary, data binary")
+             .repartition(buckets, "bucket").sortWithinPartitions("bucket"))
+    # an adaptive plan forgets how its result is dealt, and each sweep would move all occurrences again
+    conf = rows.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return materialized(dealt)
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
 def _each_bucket(spread: DataFrame, mail: DataFrame, model: Model, use, schema: str) -> DataFrame:
@@ -289,8 +312,7 @@ def _each_bucket(spread: DataFrame, mail: DataFrame, model: Model, use, schema:
 
 def _add_contexts(mail: pa.Table) -> pa.Table:
     """Answers each bucket with the totals over all buckets of the contexts it named."""
-    seen: dict[bytes, int] = {}
-    places = [np.array([seen.setdefault(w, len(seen)) for w in zstandard.decompress(c).split(b" ")]) for c in mail["contexts"].to_pylist()]
+    seen, places = _unpack_names(mail["contexts"].to_pylist())
     totals = np.zeros((2, len(seen)), np.int64)
     for place, data in zip(places, mail["data"].to_pylist()):
         totals[:, place] += _unpack(data).reshape(2, -1)  # a bucket names a context once
