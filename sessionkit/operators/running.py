@@ -12,8 +12,8 @@ MERGE = {"sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)),
 
 
 def running(rows: DataFrame, keys: list[str], time: str, order: list[str], totals: dict[str, tuple[str, Column]],
-            slab_s: int = 3600) -> DataFrame:
-    """Add totals over each key's rows up to and including each row.
+            slab_s: int = 3600, itself: bool = True) -> DataFrame:
+    """Add totals over each key's rows up to and including each row, or with ``itself=False`` over those before it.
 
     ``totals`` maps new columns to (``sum`` or ``max``, value); ``order`` sorts a
     key's rows and must begin with ``time``.  Timelines are cut into slabs of
@@ -26,7 +26,7 @@ def running(rows: DataFrame, keys: list[str], time: str, order: list[str], total
     slabs = rows.groupBy(*keys, "_slab").agg(*(f(v).alias(n) for n, (f, v) in calls.items()))
     earlier = Window.partitionBy(*keys).orderBy("_slab").rowsBetween(Window.unboundedPreceding, -1)
     slabs = slabs.select(*keys, "_slab", *(f(n).over(earlier).alias(f"_before_{n}") for n, (f, _) in calls.items()))
-    within = Window.partitionBy(*keys, "_slab").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(*keys, "_slab").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if itself else -1)
     own = rows.select("*", *(f(v).over(within).alias(f"_own_{n}") for n, (f, v) in calls.items()))
     return own.join(slabs, [*keys, "_slab"]).select(
         *(c for c in rows.columns if c != "_slab"),

@@ -208,8 +208,8 @@ def cart_lines(events: DataFrame) -> DataFrame:
         "event_id", "user_id", "category", "product", "event_type", "event_time")
     add = F.col("event_type") == "add_to_cart"
     closes = F.when(add, 0).otherwise(1)
-    rows = running(rows, ["user_id", "product"], "event_time", ["event_time", "event_id"], {"closed": ("sum", closes)}, SLAB_S)
-    lines = rows.groupBy("user_id", "product", (F.col("closed") - closes).alias("_line")).agg(
+    rows = running(rows, ["user_id", "product"], "event_time", ["event_time", "event_id"], {"line": ("sum", closes)}, SLAB_S, itself=False)
+    lines = rows.groupBy("user_id", "product", "line").agg(
         F.min(F.when(add, F.struct("event_time", "event_id", "category"))).alias("first"), F.count_if(add).alias("adds"),
         F.min(F.when(~add, F.struct("event_time", "event_type"))).alias("last"))
     outcome = F.when(F.col("last.event_type") == "purchase", "purchased").when(F.col("last").isNotNull(), "removed").otherwise("abandoned")

@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from sessionkit.plans import behaviour, curation, incremental, ingest, jobs, products, quality, sessions, stats, traffic
+from sessionkit.plans import (behaviour, curation, incremental, ingest, jobs, loading, products, quality, revisions, sessions, stats,
+                              traffic)
 from tests import oracle
 
 CASES = {
@@ -72,6 +73,8 @@ CASES = {
     "revenue_report_job": (curation.revenue_report_job, curation.REVENUE_REPORT_JOB_SQL),
     "campaign_attribution_job": (curation.campaign_attribution_job, curation.CAMPAIGN_ATTRIBUTION_JOB_SQL),
     "cart_outcomes_job": (curation.cart_outcomes_job, curation.CART_OUTCOMES_JOB_SQL),
+    "landing_load_manifest_job": (loading.landing_load_manifest_job, loading.LANDING_LOAD_MANIFEST_JOB_SQL),
+    "daily_report_revisions_job": (revisions.daily_report_revisions_job, revisions.DAILY_REPORT_REVISIONS_JOB_SQL),
     "session_funnel": (behaviour.session_funnel, behaviour.SESSION_FUNNEL_SQL),
     "product_co_view_pairs": (behaviour.product_co_view_pairs, behaviour.PRODUCT_CO_VIEW_PAIRS_SQL),
     "canonical_category_sessions": (quality.canonical_category_sessions, quality.CANONICAL_CATEGORY_SESSIONS_SQL),
