@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionkit.llm.common import BLANKS, documents, materialized
+from sessionkit.llm.common import BLANKS, documents, materialized, with_own_names
 
 #: Sketch precision: 2**8 registers, a standard error of about 6.5%.
 SKETCH_BITS = 8
@@ -23,7 +23,8 @@ def shared_lines(lines: DataFrame, min_sites: int = 5) -> DataFrame:
     known = lines.where("site is not null")
     sketched = known.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"))
     near = sketched.where(F.col("sites").between(min_sites / MARGIN, min_sites * MARGIN)).select("line")
-    exact = (known.join(near, "line", "left_semi").groupBy("line").agg(F.count_distinct("site").alias("sites"))
+    # a line's repeats on one site go before the join, so a line found everywhere brings one row per site
+    exact = (known.select("line", "site").distinct().join(near, "line", "left_semi").groupBy("line").agg(F.count(F.lit(1)).alias("sites"))
              .where(F.col("sites") >= min_sites))
     return sketched.where(F.col("sites") > min_sites * MARGIN).select("line").unionByName(exact.select("line"))
 
@@ -37,6 +38,10 @@ def without_shared_lines(docs: DataFrame, site: str = "source", min_sites: int =
     without site lose lines but do not count as a site.  Input columns named
     n_lines or n_removed are replaced.
     """
+    return with_own_names(docs, ["text", site], ["n_lines", "n_removed"], lambda d: _without_shared_lines(d, site, min_sites))
+
+
+def _without_shared_lines(docs: DataFrame, site: str, min_sites: int) -> DataFrame:
     bare = F.btrim("line", F.lit(BLANKS))
     text_lines = F.split("text", "\n")
     lines = (docs.select(F.col(site).cast("string").alias("site"), F.explode(text_lines).alias("line"))
@@ -51,7 +56,7 @@ def without_shared_lines(docs: DataFrame, site: str = "source", min_sites: int =
         F.array_contains("_shared", F.xxhash64(F.btrim(line, F.lit(BLANKS)))), F.lit(False)))
     out = keyed.join(hits, F.col("_id") == F.col("_text"), "left").withColumn("_kept", kept)
     total = F.when(F.col("text").isNull(), 0).otherwise(F.size(text_lines))
-    return out.select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_lines", "n_removed")],
+    return out.select(*[F.col(f"`{c}`") for c in docs.columns if c != "text"],
                       F.when(F.col("_shared").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n")).alias("text"),
                       total.cast("long").alias("n_lines"),
                       F.when(F.col("_shared").isNull(), 0).otherwise(F.size(text_lines) - F.size("_kept")).cast("long").alias("n_removed"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,18 @@ def materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def with_own_names(docs: DataFrame, used: list[str], made: list[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work`` on ``docs``, whose columns may have any names.
+
+    Columns that ``work`` does not use go by numbers meanwhile, so they can't
+    clash with its own; those it makes replace input columns of the same name.
+    """
+    docs = docs.drop(*made)
+    names = {c if c in used else f"column {i}": c for i, c in enumerate(docs.columns)}
+    out = work(docs.toDF(*names))
+    return out.toDF(*(names.get(c, c) for c in out.columns))
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``limit`` bytes of ``text``; a longer text comes alone."""
     for batch in batches:

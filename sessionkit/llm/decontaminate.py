@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionkit.llm.common import documents
+from sessionkit.llm.common import documents, with_own_names
 from sessionkit.llm.multi_search import MultiSearch
 from sessionkit.sources.tables import read_table
 
@@ -144,8 +144,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, share
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, share: int = 20) -> DataFrame:
     """``docs`` without contaminated rows, all columns kept."""
-    found = benchmark_overlap(docs, benchmark, window, "_overlap")
-    return found.where(~_is_contaminated(_hit_words("_overlap"), F.col("_overlap.n_words"), share)).drop("_overlap")
+    def clean(docs: DataFrame) -> DataFrame:
+        found = benchmark_overlap(docs, benchmark, window)
+        return found.where(~_is_contaminated(_hit_words("overlap"), F.col("overlap.n_words"), share)).drop("overlap")
+
+    return with_own_names(docs, ["text"], [], clean)
 
 
 def benchmark(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,10 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionkit.llm.common import BLANKS, documents, materialized
+from sessionkit.llm.common import BLANKS, documents, materialized, with_own_names
 from sessionkit.llm.files import fresh_folder
 
 BLANK_RUN = "[\\x20\\x09-\\x0D]+"
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
 
 def _let(value: Column, use) -> Column:
@@ -29,6 +30,10 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
     brings equal windows together without leaving the row.  Null texts count
     as empty.  Input columns with these names are replaced.
     """
+    return with_own_names(docs, ["text"], COUNTS, _with_text_counts)
+
+
+def _with_text_counts(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     bare = F.btrim(text, F.lit(BLANKS))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
@@ -56,7 +61,7 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
               "n_lines": F.size("_lines"), "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
               "n_repeat_words": F.size(covered)}
     # inline() makes one row of the counts; filters on them stay above it instead of repeating the expressions
-    return second.select(*[F.col(f"`{c}`") for c in docs.columns if c not in counts],
+    return second.select(*[F.col(f"`{c}`") for c in docs.columns],
                          F.inline(F.array(F.struct(*[c.cast("long").alias(name) for name, c in counts.items()]))))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sessionkit.llm.common import documents
+from sessionkit.llm.common import documents, with_own_names
 
 
 def communication_matrix(rows: list[int], room: list[int], seed: int) -> np.ndarray:
@@ -61,7 +61,10 @@ def shuffled_shards(docs: DataFrame, shards: int = 8, seed: int = 42, bin_rows:
     rows.  Null values, repeated rows and equal texts are rows like any other.
     Columns named shard or slot are replaced.
     """
-    docs = docs.drop("shard", "slot")
+    return with_own_names(docs, [], ["shard", "slot"], lambda d: _shuffled(d, shards, seed, bin_rows))
+
+
+def _shuffled(docs: DataFrame, shards: int, seed: int, bin_rows: int) -> DataFrame:
     counts = {r.p: r.n for r in docs.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(counts.values())
     per = max(1, -(-total // (shards * bin_rows)))

@@ -238,3 +238,23 @@ def test_table_counts_have_their_exact_mean(customers, opening, discount):
     error = np.sqrt((odds * (t[1:] - mean) ** 2).sum() / 20_000)
     drawn = seating.draw_tables(np.full(20_000, customers), np.full(20_000, float(opening)), discount, np.random.default_rng(0))
     assert abs(drawn.mean() - mean) < 5 * error
+
+
+def test_columns_of_any_name_come_through(spark, scratch):
+    names = ["_id", "_low", "_bin", "_overlap", "overlap", "_order", "line", "_shared", "_words", "column 0"]
+    rows = [(i, f"made up text {i}\nnext line", f"s{i % 9}", *(f"{n}{i}" for n in names)) for i in range(20)]
+    spark.createDataFrame(rows, ", ".join(f"`{n}` {'long' if n == 'doc_id' else 'string'}" for n in ["doc_id", "text", "source", *names])).write.parquet(scratch + "/docs")
+    docs, items = spark.read.parquet(scratch + "/docs"), spark.createDataFrame([("a", "other words")], "item_id string, text string")
+    for out in (boilerplate.without_shared_lines(docs), quality.with_text_counts(docs), sharding.shuffled_shards(docs, 2),
+                decontaminate.without_contaminated(docs, items), mixture.mixed_documents(docs)):
+        found = {r.doc_id: tuple(r[n] for n in names) for r in out.collect()}
+        assert found and all(found[i] == rows[i][3:] for i in found) and set(docs.columns) <= set(out.columns)
+
+
+def test_small_sources_and_long_texts_end_near_their_target(spark):
+    rng = np.random.default_rng(7)  # made-up sizes: ten documents a source, some of them much longer than the rest
+    rows = [(i, " ".join(["w"] * int(rng.choice([20, 50, 90, 400]))), f"s{i % 6}") for i in range(60)]
+    taken = mixture.mixture(spark.createDataFrame(rows, "doc_id long, text string, source string").checkpoint()).collect()
+    for source in range(6):
+        own = [r for r in taken if r.doc_id % 6 == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 0.1 * own[0].target
