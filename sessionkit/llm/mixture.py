@@ -85,9 +85,8 @@ def mixture_plan(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: fl
 
     The second frame has source, source_size, target, copies (whole copies that
     every document gives) and what gives one copy more: ranks before
-    the cut, and up to ``FILLERS`` documents whose sizes come nearest to what is
-    then missing, if need be from above (long documents would otherwise leave
-    small sources off target).
+    the cut, and up to ``FILLERS`` documents whose sizes best fill what is then
+    missing (long documents would otherwise leave small sources off target).
     The cut is found from word sums per rank step, then among the documents of
     one step, so no task orders a whole source.
     """
@@ -117,10 +116,10 @@ def mixture_plan(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: fl
             .select("_s", (F.col("_step") / STEPS).alias("below"), F.coalesce("_last", F.lit(-1.0)).alias("upto"),
                     F.coalesce("_got", "_before").alias("_got"), F.array().cast("array<double>").alias("fillers")))
     gap = F.col("_want") - F.col("_got")
-    for _ in range(FILLERS):
+    for most_words in [gap] * (FILLERS - 1) + [2 * gap - 1]:  # only the last may pass the target, if that ends nearer
         cuts = materialized(cuts)
         best = (ranked.join(cuts, F.col("source").eqNullSafe(F.col("_s")))
-                .where(~_picked() & F.col("size").between(1, 2 * gap - 1)).groupBy(F.col("source").alias("_c"))
+                .where(~_picked() & F.col("size").between(1, most_words)).groupBy(F.col("source").alias("_c"))
                 .agg(F.min_by(F.struct("_u", "size"), F.struct(F.abs(F.col("size") - gap), "_u")).alias("_best")))
         cuts = (cuts.join(best, F.col("_s").eqNullSafe(F.col("_c")), "left")
                 .select("_s", "below", "upto", (F.col("_got") + F.coalesce("_best.size", F.lit(0))).alias("_got"),
