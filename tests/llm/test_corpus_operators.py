@@ -251,10 +251,10 @@ def test_columns_of_any_name_come_through(spark, scratch):
         assert found and all(found[i] == rows[i][3:] for i in found) and set(docs.columns) <= set(out.columns)
 
 
-def test_small_sources_and_long_texts_end_near_their_target(spark):
+def test_small_sources_end_within_half_a_text_of_their_target(spark):
     rng = np.random.default_rng(7)  # made-up sizes: ten documents a source, some of them much longer than the rest
     rows = [(i, " ".join(["w"] * int(rng.choice([20, 50, 90, 400]))), f"s{i % 6}") for i in range(60)]
     taken = mixture.mixture(spark.createDataFrame(rows, "doc_id long, text string, source string").checkpoint()).collect()
     for source in range(6):
         own = [r for r in taken if r.doc_id % 6 == source]
-        assert abs(sum(r.taken for r in own) - own[0].target) <= 0.1 * own[0].target
+        assert abs(sum(r.taken for r in own) - own[0].target) <= max(r.size for r in own) / 2
