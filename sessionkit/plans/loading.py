@@ -16,18 +16,31 @@ from sessionkit.sources.tables import read_table
 FILE = ("file_name string, duplicate_of string, lines long, valid_rows long, rejected_rows long, "
         "first_event timestamp, last_event timestamp")
 MANIFEST = f"{FILE}, digest_a long, digest_b long, load int"
+EVENTS = ("file_name string, line_no long, category string, product string, user_id string, event_time timestamp, "
+          "event_type string")
 FILE_COLUMNS = [c.split()[0] for c in FILE.split(", ")]
 CONTENT = ["lines", "digest_a", "digest_b"]
 
 
-def loaded_files(spark: SparkSession, root: str) -> DataFrame:
-    """The manifest below ``root``: one row per file seen so far."""
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, empty if nothing was written there yet."""
     try:
-        return spark.read.schema(MANIFEST).parquet(f"{root}/manifest")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], MANIFEST)
+        return spark.createDataFrame([], schema)
+
+
+def loaded_files(spark: SparkSession, root: str) -> DataFrame:
+    """The manifest below ``root``: one row per file seen so far."""
+    return _stored(spark, f"{root}/manifest", MANIFEST)
+
+
+def loaded_events(spark: SparkSession, root: str) -> DataFrame:
+    """Valid events of all loads that the manifest below ``root`` counts."""
+    loads = loaded_files(spark, root).select("load").distinct()
+    return _stored(spark, f"{root}/events", f"{EVENTS}, load int").join(F.broadcast(loads), "load", "left_semi").drop("load")
 
 
 def load_files(lines: DataFrame, root: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionkit.functions.text import spelling_key
@@ -132,14 +132,18 @@ CATEGORY_SPELLING_VARIANTS_SQL = """WITH r AS (
 SELECT canonical, raw, rows FROM (SELECT *, count(*) OVER (PARTITION BY canonical) AS n FROM r) WHERE n > 1"""
 
 
+def fragment_fault() -> Column:
+    """The first check that a stored fragment fails, or null."""
+    return (F.when(F.col("fragment_end").isNull(), "null_end")
+            .when(F.col("fragment_end") < F.col("fragment_start"), "end_before_start")
+            .when(F.col("category").isNull(), "null_category")
+            .when(F.col("n_events") < 1, "no_events"))
+
+
 def fragment_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored fragments that fail validation, with the first failing check."""
     f = read_table(spark, base_dir, "session_fragments")
-    reason = (F.when(F.col("fragment_end").isNull(), "null_end")
-              .when(F.col("fragment_end") < F.col("fragment_start"), "end_before_start")
-              .when(F.col("category").isNull(), "null_category")
-              .when(F.col("n_events") < 1, "no_events"))
-    return (f.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return (f.withColumn("reason", fragment_fault()).where(F.col("reason").isNotNull())
             .select("fragment_id", "user_id", "collector", "reason"))
 
 

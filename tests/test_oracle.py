@@ -6,8 +6,8 @@ import os
 
 import pytest
 
-from sessionkit.plans import (behaviour, curation, incremental, ingest, jobs, loading, products, quality, revisions, sessions, stats,
-                              traffic)
+from sessionkit.plans import (assortment, behaviour, capacity, curation, erasure, feeds, incremental, ingest, jobs, loading, products,
+                              quality, revisions, sessions, stats, traffic)
 from tests import oracle
 
 CASES = {
@@ -75,6 +75,10 @@ CASES = {
     "cart_outcomes_job": (curation.cart_outcomes_job, curation.CART_OUTCOMES_JOB_SQL),
     "landing_load_manifest_job": (loading.landing_load_manifest_job, loading.LANDING_LOAD_MANIFEST_JOB_SQL),
     "daily_report_revisions_job": (revisions.daily_report_revisions_job, revisions.DAILY_REPORT_REVISIONS_JOB_SQL),
+    "peak_open_sessions": (capacity.peak_open_sessions, capacity.PEAK_OPEN_SESSIONS_SQL),
+    "weekly_product_report_job": (assortment.weekly_product_report_job, assortment.WEEKLY_PRODUCT_REPORT_JOB_SQL),
+    "visitor_erasure_job": (erasure.visitor_erasure_job, erasure.VISITOR_ERASURE_JOB_SQL),
+    "all_feeds_sessions_job": (feeds.all_feeds_sessions_job, feeds.ALL_FEEDS_SESSIONS_JOB_SQL),
     "session_funnel": (behaviour.session_funnel, behaviour.SESSION_FUNNEL_SQL),
     "product_co_view_pairs": (behaviour.product_co_view_pairs, behaviour.PRODUCT_CO_VIEW_PAIRS_SQL),
     "canonical_category_sessions": (quality.canonical_category_sessions, quality.CANONICAL_CATEGORY_SESSIONS_SQL),
