@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionkit.llm.common import documents, with_own_names
+from sessionkit.llm.common import documents, slices, with_own_names
+from sessionkit.llm.files import fresh_folder, open_file, open_new
 from sessionkit.llm.multi_search import MultiSearch
 from sessionkit.sources.tables import read_table
 
-#: Characters of evaluation text searched in one pass; larger sets take several passes over the texts.
-PASS_CHARS = 4_000_000
+#: Bytes of evaluation text searched at once, and how many such blocks a Python worker holds.
+PASS_BYTES, HELD = 4_000_000, 2
+#: Bytes of documents searched at once.
+TEXT_BYTES = 16_000_000
 _BYTES = bytes(range(256)).lower()
 #: Every ASCII character but digits and letters becomes a blank.
 WORD_BYTES = bytes(b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in _BYTES)
@@ -27,9 +31,13 @@ def plain(text: bytes | None) -> bytes:
 
 
 class Passages:
-    """All ``window``-word passages of the items (id, text); shorter items are one passage."""
+    """All ``window``-word passages of the items (id, text); shorter items are one passage.
 
-    def __init__(self, items: list[tuple[str | None, bytes]], window: int):
+    A passage that many items share is searched once and knows all of them.
+    """
+
+    def __init__(self, items: Iterable[tuple[str | None, bytes]], window: int):
+        known: dict[bytes, int] = {}
         parts, starts, lengths, words, owners, at = [], [], [], [], [], 0
         for name, text in items:
             text = plain(text)
@@ -37,32 +45,37 @@ class Passages:
                 continue
             blanks = np.flatnonzero(np.frombuffer(text, np.uint8) == 32)
             n = min(window, len(blanks) - 1)
-            starts.append(at + blanks[:-n])
-            lengths.append(blanks[n:] - blanks[:-n] + 1)
-            words.append(np.full(len(blanks) - n, n))
-            owners += [name] * (len(blanks) - n)
+            for first, last in zip(blanks[:-n].tolist(), blanks[n:].tolist()):
+                k = known.setdefault(text[first:last + 1], len(known))
+                if k == len(owners):
+                    starts.append(at + first)
+                    lengths.append(last - first + 1)
+                    words.append(n)
+                    owners.append({})
+                owners[k][name] = None
             parts.append(text)
             at += len(text)
-        self.owners, self.words = owners, np.concatenate(words) if words else np.array([], np.int64)
-        self.search = (MultiSearch(b"".join(parts), np.concatenate(starts), np.concatenate(lengths)) if parts else None)
-
-    def find(self, texts: list[bytes | None]) -> Iterator[tuple[int, np.ndarray, set[str]]]:
-        """Per text: its words, the [first, last) word ranges that passages cover, the items they come from."""
-        texts = [plain(t) for t in texts]
+        groups: dict[tuple, int] = {}  # neighbouring passages mostly have the same items
+        self.group = [groups.setdefault(tuple(o), len(groups)) for o in owners]
+        self.items = [set(names) - {None} for names in groups]
+        self.words = np.array(words, np.int64)
+        self.search = MultiSearch(b"".join(parts), np.array(starts), np.array(lengths)) if parts else None
+
+    def find(self, texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, set[str]]]:
+        """For plain texts with passages: number, [first, last) word ranges covered, items they come from."""
+        if not self.search:
+            return
         begins = np.cumsum([0] + [len(t) for t in texts])
-        places, found = self.search.search(b"".join(texts)) if self.search else (np.array([], np.int64),) * 2
+        places, found = self.search.search(b"".join(texts))
         order = np.argsort(places, kind="stable")
         places, found = places[order], found[order]
         cut = np.searchsorted(places, begins)
-        for i, text in enumerate(texts):
+        for i in np.flatnonzero(np.diff(cut)).tolist():
             own = slice(cut[i], cut[i + 1])
-            if cut[i] == cut[i + 1]:
-                yield max(0, text.count(b" ") - 1), np.empty((0, 2), np.int64), set()
-                continue
-            blanks = np.flatnonzero(np.frombuffer(text, np.uint8) == 32)
+            blanks = np.flatnonzero(np.frombuffer(texts[i], np.uint8) == 32)
             first = np.searchsorted(blanks, places[own] - begins[i])
-            yield (len(blanks) - 1, np.stack([first, first + self.words[found[own]]], 1),
-                   {self.owners[k] for k in found[own]} - {None})
+            groups = {self.group[k] for k in found[own].tolist()}
+            yield i, np.stack([first, first + self.words[found[own]]], 1), set().union(*(self.items[g] for g in groups))
 
 
 def merged(ranges: np.ndarray) -> np.ndarray:
@@ -75,24 +88,39 @@ def merged(ranges: np.ndarray) -> np.ndarray:
     return np.stack([ranges[new, 0], last[np.append(np.flatnonzero(new)[1:] - 1, len(last) - 1)]], 1)
 
 
-def _pass(items: list[tuple[str | None, bytes]], window: int, text: str, earlier: Column) -> Column:
-    kind = "n_words long, ranges array<long>, items array<string>"
+def _write_blocks(benchmark: DataFrame, limit: int) -> list[str]:
+    """Write the items in files of at most ``limit`` bytes of text (a longer text is alone) and return their names."""
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("binary").alias("text"))
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    folder = fresh_folder(benchmark.sparkSession, "benchmark")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for i, block in enumerate(slices(batches, "text", limit)):
+            name, stream = open_new(folder, f"-{i}.arrow")
+            with stream, pa.ipc.new_file(stream, block.schema) as out:
+                out.write_batch(block)
+            yield pa.record_batch([pa.array([name])], ["file"])
 
-    def batches(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        passages = Passages(items, window)
-        for texts, before in columns:
-            counts, ranges, names = [], [], []
-            for (n, spans, owners), seen in zip(passages.find(texts.to_pylist()), before.to_pylist()):
-                if seen and seen["ranges"]:
-                    spans = np.concatenate([np.array(seen["ranges"], np.int64).reshape(-1, 2), spans])
-                counts.append(n)
-                ranges.append(merged(spans).ravel().tolist())
-                names.append(sorted(owners.union(seen["items"] if seen else ())))
-            yield pa.StructArray.from_arrays(
-                [pa.array(counts, pa.int64()), pa.array(ranges, pa.list_(pa.int64())),
-                 pa.array(names, pa.list_(pa.string()))], ["n_words", "ranges", "items"])
+    blocks = items.repartition(max(1, -(-size // limit))).mapInArrow(write, "file string")
+    return sorted(r.file for r in blocks.collect())  # a name per block
 
-    return F.arrow_udf(batches, kind)(F.col(text).cast("binary"), earlier)
+
+@lru_cache(maxsize=HELD)
+def _passages(file: str, window: int) -> Passages:
+    with open_file(file) as stream, pa.ipc.open_file(stream) as rows:
+        items = rows.read_all()
+    return Passages(zip(items["item"].to_pylist(), items["text"].to_pylist()), window)
+
+
+def _overlaps(texts: list[bytes | None], files: list[str], window: int) -> list[dict]:
+    texts = [plain(t) for t in texts]
+    ranges, items = [[] for _ in texts], [set() for _ in texts]
+    for file in files:
+        for i, covered, names in _passages(file, window).find(texts):
+            ranges[i].append(covered)
+            items[i] |= names
+    return [{"n_words": max(0, t.count(b" ") - 1), "ranges": merged(np.concatenate(r)).ravel().tolist() if r else [], "items": sorted(names)}
+            for t, r, names in zip(texts, ranges, items)]
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13, name: str = "overlap") -> DataFrame:
@@ -103,19 +131,23 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13, n
     whole shorter item.  ``ranges`` lists first and last-plus-one word of each
     covered stretch in turn; ``items`` the item_ids as sorted strings.
 
-    The evaluation set is the stated query: it is read in blocks of at most
-    ``PASS_CHARS`` characters, each searched in all texts.  Null texts have no
-    words, items without words match nothing, and an item without id marks
-    words but is not listed.  A column called ``name`` is replaced.
+    The evaluation set is written to the shared folder in blocks of at most
+    ``PASS_BYTES`` of text.  Tasks search one block after the other in all their
+    texts and hold few blocks at a time, so its size is not limited by memory.
+    Null texts have no words, items without words match nothing, and an item
+    without id marks words but is not listed.  A column called ``name`` is
+    replaced.
     """
-    found, block, size = F.lit(None).cast("struct<n_words: bigint, ranges: array<bigint>, items: array<string>>"), [], 0
-    items = benchmark.where("text is not null").select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
-    for item, text in items.toLocalIterator():
-        if block and size + len(text) > PASS_CHARS:
-            found, block, size = _pass(block, window, "text", found), [], 0
-        block.append((item, bytes(text)))
-        size += len(text)
-    return docs.withColumn(name, _pass(block, window, "text", found))
+    files = _write_blocks(benchmark, PASS_BYTES)
+    kind = pa.struct([("n_words", pa.int64()), ("ranges", pa.list_(pa.int64())), ("items", pa.list_(pa.string()))])
+
+    def batches(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in columns:
+            rows = slices(iter([pa.record_batch([texts], ["text"])]), "text", TEXT_BYTES)
+            yield pa.array([found for part in rows for found in _overlaps(part["text"].to_pylist(), files, window)], kind)
+
+    search = F.arrow_udf(batches, "n_words long, ranges array<long>, items array<string>")
+    return docs.withColumn(name, search(F.col("text").cast("binary")))
 
 
 def _hit_words(name: str) -> Column:

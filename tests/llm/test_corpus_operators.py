@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import itertools
 import re
 import zlib
 
@@ -95,8 +96,8 @@ def test_contamination_matches_brute_force(spark, docs, monkeypatch):
     items = [("a", texts[8]), ("b", "x  Y!"), ("c", None), ("d", "..."), ("e", " ".join(texts[10].split()[100:130]))]
     bench = spark.createDataFrame(items, "item_id string, text string")
     word = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())
-    for chars in (decontaminate.PASS_CHARS, 300):  # one pass, several passes
-        monkeypatch.setattr(decontaminate, "PASS_CHARS", chars)
+    for size in (decontaminate.PASS_BYTES, 300):  # one block, several blocks
+        monkeypatch.setattr(decontaminate, "PASS_BYTES", size)
         for r in decontaminate.contamination(docs, bench).collect():
             words, hit, found = word(texts[r.doc_id]), set(), set()
             for name, item in items:
@@ -112,6 +113,18 @@ def test_contamination_matches_brute_force(spark, docs, monkeypatch):
             assert r.items_sha256 == hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
 
 
+def test_a_preamble_of_many_items_is_found_once_and_names_them_all(spark):
+    preamble = " ".join(f"w{i}" for i in range(40))
+    bench = spark.createDataFrame([(f"i{i}", f"{preamble} question {i}") for i in range(2000)], "item_id string, text string")
+    passages = decontaminate.Passages([(r.item_id, r.text.encode()) for r in bench.collect()], 13)
+    assert len(passages.words) == 28 + 1 + 2000  # inside the preamble, up to "question", and up to each item's number
+    texts = spark.createDataFrame([(0, f"so {preamble} end"), (1, "w1 w2"), (2, f"{preamble} question 7")], "doc_id long, text string")
+    got = {r.doc_id: (r.n_words, r.n_hit, r.n_items) for r in decontaminate.contamination(texts, bench).collect()}
+    assert got == {0: (42, 40, 2000), 1: (2, 0, 0), 2: (42, 42, 2000)}
+    none = decontaminate.contamination(texts, bench.limit(0)).collect()
+    assert {(r.n_hit, r.n_items, r.contaminated) for r in none} == {(0, 0, False)}
+
+
 def test_mixture_meets_targets_and_reruns_agree(docs):
     rows = mixture.mixture(docs).collect()
     assert sorted(rows) == sorted(mixture.mixture(docs).collect()) and len(rows) == docs.count()
@@ -172,6 +185,29 @@ def test_shards_are_exact_and_complete(docs):
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
 
 
+def test_every_communication_matrix_has_its_exact_chance():
+    rows, room, runs = [2, 1, 0, 3], np.array([3, 1, 2]), 4_000
+    begins, seen = np.cumsum([0, *rows]), collections.Counter()
+    for seed in range(runs):
+        matrix = np.array([sharding.matrix_row(p, begins, room, seed) for p in range(len(rows))])
+        assert (matrix.sum(axis=1) == rows).all() and (matrix.sum(axis=0) == room).all()
+        seen[tuple(matrix.ravel().tolist())] += 1
+    bins, exact = np.repeat(np.arange(3), room).tolist(), collections.Counter()
+    for order in itertools.permutations(bins):
+        parts = np.split(np.array(order), begins[1:-1])
+        exact[tuple(np.concatenate([np.bincount(p.astype(int), minlength=3) for p in parts]).tolist())] += 1 / 720
+    assert seen.keys() == exact.keys()
+    assert sum((seen[m] - runs * p) ** 2 / (runs * p) for m, p in exact.items()) < len(exact) + 5 * (2 * len(exact)) ** 0.5
+
+
+@pytest.mark.parametrize("good, bad, draws", [(5, 3, 4), (40, 2000, 300), (3 * 10**9, 5 * 10**9, 10**9), (65536, 10**11, 10**10)])
+def test_draws_from_any_number_follow_one_law(good, bad, draws):
+    rng, total = np.random.default_rng(1), good + bad
+    drawn = np.array([sharding._inverted(rng, good, bad, draws) for _ in range(4000)], float)
+    mean, variance = draws * good / total, draws * good / total * bad / total * (total - draws) / (total - 1)
+    assert abs(drawn.mean() - mean) < 5 * (variance / 4000) ** 0.5 and abs(drawn.var() / variance - 1) < 0.15
+
+
 def test_shared_lines_go_and_others_stay(spark):
     rows = [(i, f"shared by all\nonly {i}\n few \n", f"s{i}") for i in range(6)] + [(6, None, "s1"), (7, "few", None)]
     rows[5] = (5, "shared by all\nonly 5", "s5")
