@@ -14,7 +14,6 @@ import hashlib
 import os.path
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 Template = Callable[[list[tuple[str, str]]], str]
 
-#: Turns rendered together; longer conversations go on in a new part that begins after the last turn of the one before.
+#: Turns per row of output; longer conversations go on in a new part that begins after the last turn of the one before.
 PART = 16
 #: Parts sent on at a time.
 BATCH = 256
@@ -35,10 +34,11 @@ _PARTS = pa.schema([("conv_id", pa.int64()), ("first_turn", pa.int64()), ("text"
 _CONTROL = re.compile(r"\\|(?<=#)#|(?<=<)/(?=turn>)")
 
 
-@lru_cache(maxsize=2 * PART)  # a text is rendered again with each turn that follows it
 def escaped(text: str) -> str:
     """``text`` with a backslash in every control string, so that none is left whole."""
-    return _CONTROL.sub(lambda m: "\\" + m[0], text)
+    if "\\" in text or "##" in text or "</turn>" in text:  # a text is rendered again with each turn that follows it
+        return _CONTROL.sub(lambda m: "\\" + m[0], text)
+    return text
 
 
 def unescaped(text: str) -> str:
@@ -81,29 +81,36 @@ def format_conversations(conversations: DataFrame, template: Template = marked_t
     text, turns (per turn: start, text_start, text_end and end in code points
     of the part's text, and whether it is learned from) and rewritten (position
     of a turn that made the template change earlier output, otherwise null; such
-    a part has no text).  A conversation's text is that of its parts in order.
+    a conversation is one row without text).  A conversation's text is that of
+    its parts in order, and equals what the template makes of the whole.
 
     Turns are ordered by ``turn``, null first; equal ones by role, then text.
     Null roles and texts are empty.  Repeated rows are turns of their own;
-    other columns are ignored.  A conversation passes through one task in
-    order, which holds one part at a time.  The template sees a part's turns and
-    the last turn before them.
+    other columns are ignored.  The template is given every beginning of a
+    conversation from its first turn on, since any turn may shape or change the
+    output of any other.  So a task holds one conversation at a time, and time
+    grows with the square of its turns.
     """
     roles = frozenset(learn)
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conv, first, seen, turns, found = None, 1, 0, [], []
+        conv, turns, found = None, [], []
 
         def close() -> None:
-            text, spans, wrong = rendered(template, turns, seen, roles)
-            found.append({"conv_id": conv, "first_turn": first, "text": text, "turns": spans,
-                          "rewritten": None if wrong is None else first + wrong - seen})
+            parts = []
+            for seen in range(0, len(turns), PART):
+                text, spans, wrong = rendered(template, turns[:seen + PART], seen, roles)
+                if wrong is not None:
+                    parts = [{"conv_id": conv, "first_turn": 1, "text": None, "turns": None, "rewritten": wrong + 1}]
+                    break
+                parts.append({"conv_id": conv, "first_turn": seen + 1, "text": text, "turns": spans, "rewritten": None})
+            found.extend(parts)
 
         for batch in batches:
             for c, role, text in zip(*(batch[n].to_pylist() for n in ("conv_id", "role", "text"))):
-                if turns and (c != conv or len(turns) - seen == PART):
+                if turns and c != conv:
                     close()
-                    first, seen, turns = (first + PART, 1, turns[-1:]) if c == conv else (1, 0, [])
+                    turns = []
                 conv = c
                 turns.append((role, text))
                 if len(found) >= BATCH:

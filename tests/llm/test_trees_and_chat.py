@@ -114,6 +114,21 @@ def test_template_that_rewrites_history_is_found(conversations):
     assert rows[-3, 1].rewritten is None and rows[-3, 1].text == "a: b\n: odd role\n"
 
 
+def test_template_sees_every_beginning_whole(conversations):
+    def briefed(turns: list[tuple[str, str]]) -> str:
+        return "".join(f"[{i} of {turns[0][0]}] {r}: {t}\n" for i, (r, t) in enumerate(turns))
+
+    parts = chat_format.format_conversations(conversations.where("conv_id >= 500"), briefed).orderBy("first_turn").collect()
+    for c in (500, 501):
+        assert "".join(p.text for p in parts if p.conv_id == c) == briefed(_by_conversation()[c])
+
+    def shortened(turns: list[tuple[str, str]]) -> str:  # drops the first text once 40 turns follow it
+        return "".join(f"{r}: {'' if i == 0 and len(turns) > 40 else t}\n" for i, (r, t) in enumerate(turns))
+
+    formatted = chat_format.format_conversations(conversations.where("conv_id >= 500"), shortened)
+    assert [(r.first_turn, r.text, r.rewritten) for r in formatted.where("conv_id = 500").collect()] == [(1, None, 41)]
+
+
 def _tree(nodes: list[str]) -> list[list[str]]:
     levels = [nodes]
     while len(levels[-1]) > 1:
