@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -192,11 +194,26 @@ def product_transition_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     return transition_rank(transitions_of(shop_events(spark, base_dir)))
 
 
+#: Distinct values of visitors with more rows than this are counted exactly.
+BUSY_ROWS = 2000
+
+
+def _few_distinct(value: Column) -> Column:
+    """Estimated distinct values among at most ``BUSY_ROWS`` rows, by linear counting over 4,096 hash buckets.
+
+    ``approx_count_distinct(value, 0.02)`` gives the same figure for so few
+    values, but its sketch takes 3 KB even for a single row.
+    """
+    used = F.size(F.collect_set(F.when(value.isNotNull(), F.shiftrightunsigned(F.xxhash64(value), 52).cast("int"))))
+    return F.round(4096 * F.log(4096 / (4096 - used))).cast("long")
+
+
 def user_features(events: DataFrame, gap: int = 300) -> DataFrame:
     """Per-visitor behaviour features from event rows (all computed by grouped aggregates).
 
-    Distinct counts are HyperLogLog estimates: they are features, and the
-    sketches aggregate map-side without expanding the rows.
+    Most visitors have few rows, spread over many tasks.  Their distinct counts
+    come from small sets of hash buckets that grow with those rows, and only
+    the rows of busy visitors are expanded to count their values exactly.
 
     Volume and variety (rows, distinct events, products, categories, types),
     event-type shares, timing (active span, rows per active second and minute,
@@ -207,23 +224,29 @@ def user_features(events: DataFrame, gap: int = 300) -> DataFrame:
 
     ev = events.where(F.col("user_id").isNotNull())
     t = F.col("event_time")
-    per_user = ev.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("event_id", 0.02).alias("ids"),
-        F.approx_count_distinct("product", 0.02).alias("products"),
-        F.approx_count_distinct("category", 0.02).alias("categories"),
-        *[F.avg(F.when(F.col("event_type") == s, 1.0).otherwise(0.0)).alias(f"share_{s}")
-          for s in ("page_view", "search", "add_to_cart", "remove_from_cart", "wishlist", "review",
-                    "checkout", "purchase")],
-        F.avg(F.when(F.unix_micros(t) % 1_000_000 == 0, 1.0).otherwise(0.0)).alias("whole_second"),
-        F.avg(F.when(F.pmod(F.unix_seconds(t), F.lit(86400)) < 6 * 3600, 1.0).otherwise(0.0)).alias("night"),
-        F.approx_count_distinct(F.unix_seconds(t), 0.02).alias("seconds"),
-        F.approx_count_distinct(F.floor(F.unix_seconds(t) / 60), 0.02).alias("minutes"),
-        F.approx_count_distinct(F.floor(F.unix_seconds(t) / 3600), 0.02).alias("hours"),
-        ((F.max(F.unix_seconds(t)) - F.min(F.unix_seconds(t))) / 3600.0).alias("span_h"),
-        F.avg(F.length("page_url")).alias("url_len"),
-        F.avg(F.when(F.col("product").isNull(), 1.0).otherwise(0.0)).alias("null_product"),
-        F.avg(F.unix_micros("received_time") - F.unix_micros(t)).alias("delay_us"))
+
+    def measured(rows: DataFrame, distinct: Callable[[Column], Column]) -> DataFrame:
+        return rows.groupBy("user_id").agg(
+            F.count(F.lit(1)).alias("rows"),
+            distinct(F.col("event_id")).alias("ids"),
+            distinct(F.col("product")).alias("products"),
+            distinct(F.col("category")).alias("categories"),
+            *[F.avg(F.when(F.col("event_type") == s, 1.0).otherwise(0.0)).alias(f"share_{s}")
+              for s in ("page_view", "search", "add_to_cart", "remove_from_cart", "wishlist", "review",
+                        "checkout", "purchase")],
+            F.avg(F.when(F.unix_micros(t) % 1_000_000 == 0, 1.0).otherwise(0.0)).alias("whole_second"),
+            F.avg(F.when(F.pmod(F.unix_seconds(t), F.lit(86400)) < 6 * 3600, 1.0).otherwise(0.0)).alias("night"),
+            distinct(F.unix_seconds(t)).alias("seconds"),
+            distinct(F.floor(F.unix_seconds(t) / 60)).alias("minutes"),
+            distinct(F.floor(F.unix_seconds(t) / 3600)).alias("hours"),
+            ((F.max(F.unix_seconds(t)) - F.min(F.unix_seconds(t))) / 3600.0).alias("span_h"),
+            F.avg(F.length("page_url")).alias("url_len"),
+            F.avg(F.when(F.col("product").isNull(), 1.0).otherwise(0.0)).alias("null_product"),
+            F.avg(F.unix_micros("received_time") - F.unix_micros(t)).alias("delay_us"))
+
+    busy = F.broadcast(ev.groupBy("user_id").count().where(F.col("count") > BUSY_ROWS).select("user_id"))
+    per_user = (measured(ev.join(busy, "user_id", "left_anti"), _few_distinct)
+                .unionByName(measured(ev.join(busy, "user_id", "left_semi"), F.count_distinct)))
     sessions = gap_session_table(ev.where(F.col("category").isNotNull() & t.isNotNull()), gap=gap)
     per_session = sessions.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("sessions"), F.avg("n_events").alias("rows_per_session"),

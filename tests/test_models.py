@@ -66,6 +66,18 @@ def test_transition_rank_matches_power_method(spark, data_root):
     assert max(abs(got[p] - x[idx[p]]) / x[idx[p]] for p in nodes) < 1e-4
 
 
+def test_distinct_counts_of_few_and_busy_visitors(spark):
+    # made-up events: one visitor above the limit for estimates, one with nulls and repeats, one with a single row
+    row = ("'toys' AS category", "if(user = 'few' AND id % 3 = 0, NULL, concat('p', id % 40)) AS product", "'search' AS event_type",
+           "timestamp_seconds(1772000000 + id) AS event_time", "timestamp_seconds(1772000001 + id) AS received_time", "'x' AS page_url")
+    busy, few, once = (spark.range(n).withColumn("user", F.lit(user)).selectExpr("id AS event_id", "user AS user_id", *row)
+                       for user, n in (("busy", 5000), ("few", 300), ("once", 1)))
+    events = busy.union(few).union(once)
+    got = {r.user_id: (r.rows, r.ids, r.products, r.categories) for r in behaviour.user_features(events).collect()}
+    estimates = few.agg(F.approx_count_distinct("event_id", 0.02), F.approx_count_distinct("product", 0.02)).first()
+    assert got == {"busy": (5000, 5000, 40, 1), "few": (300, *estimates, 1), "once": (1, 1, 1, 1)}
+
+
 def test_bot_scores_are_held_out(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
     feats = behaviour.user_features(shop_events(spark, base))
