@@ -9,7 +9,6 @@ from sessionkit.functions.time import epoch_second, floor_div
 from sessionkit.operators.intervals import stitch, with_slab
 from sessionkit.operators.sessions import KEYS
 from sessionkit.plans.common import shop_events
-from sessionkit.plans.stats import lower_median
 from sessionkit.sources.events import bind_events
 
 DAY_S = 86400
@@ -23,22 +22,33 @@ def daily_revisions(events: DataFrame, days: int = 5, gap: int = 300) -> DataFra
     of receipt.  Each such row then joins only the cutoffs it can matter to:
     from its receipt, and from the day on which the longest session around it
     starts, to ``days`` days after its own date.  So one scan serves all
-    cutoffs, and no row is copied more often than that.
+    cutoffs, and no row is copied more often than that.  Sessions then shrink to
+    counts per duration, which hold the median, and a user counts with the
+    first session of a day, so no step keeps lists of durations or users.
+    The copies are made where the rows are sorted, so these are dealt over all
+    ``spark.sql.shuffle.partitions`` instead of as few tasks as would do without copies.
     """
     keys = list(KEYS)
     slabs = with_slab(events, "event_time", gap).groupBy(*keys, "_slab", floor_div(epoch_second("received_time"), DAY_S).alias("_received")).agg(
         F.min("_sec").alias("_lo"), F.max("_sec").alias("_hi"))
     whole = Window.partitionBy(*keys, "_seq")
-    begins = stitch(slabs, keys, gap).select(*keys, "_lo", "_hi", "_received", floor_div(F.min("_lo").over(whole), DAY_S).alias("_begin"))
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    begins = stitch(slabs.repartition(tasks, *keys), keys, gap).select(*keys, "_lo", "_hi", "_received", floor_div(F.min("_lo").over(whole), DAY_S).alias("_begin"))
     first, last = F.greatest("_received", "_begin") + 1, floor_div(F.col("_hi") + gap, DAY_S) + days
     seen = begins.where(first <= last).select(*keys, "_lo", "_hi", F.explode(F.sequence(first, last)).alias("_cutoff"))
     sessions = stitch(seen, [*keys, "_cutoff"], gap).groupBy(*keys, "_cutoff", "_seq").agg(
         floor_div(F.min("_lo"), DAY_S).alias("_day"), (F.max("_hi") - F.min("_lo") + 1).alias("duration_s"))
     after = F.col("_cutoff") - F.col("_day") - 1
-    return (sessions.where(after.between(0, days - 1))
-            .groupBy(F.date_from_unix_date(F.col("_day").cast("int")).alias("start_date"), after.cast("int").alias("days_after"), "category")
-            .agg(F.count(F.lit(1)).alias("sessions"), F.count_distinct("user_id").alias("users"), F.sum("duration_s").alias("total_s"),
-                 lower_median("duration_s").alias("median_s")))
+    figure = ["start_date", "days_after", "category"]
+    nth = F.row_number().over(Window.partitionBy(*keys, "_cutoff", "_day").orderBy("_seq"))
+    durations = (sessions.where(after.between(0, days - 1)).withColumn("_nth", nth)
+                 .groupBy(F.date_from_unix_date(F.col("_day").cast("int")).alias("start_date"), after.cast("int").alias("days_after"), "category", "duration_s")
+                 .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("_nth") == 1).alias("_users")))
+    upto = F.sum("_n").over(Window.partitionBy(*figure).orderBy("duration_s"))
+    half = 2 * upto >= F.sum("_n").over(Window.partitionBy(*figure))
+    return durations.withColumn("_half", half).groupBy(*figure).agg(
+        F.sum("_n").alias("sessions"), F.sum("_users").alias("users"), F.sum(F.col("duration_s") * F.col("_n")).alias("total_s"),
+        F.min(F.when(F.col("_half"), F.col("duration_s"))).alias("median_s"))
 
 
 def daily_report_revisions_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from sessionkit.plans import products, sessions, stats
+from sessionkit.plans import products, revisions, sessions, stats
 
 
 def _plan(df) -> str:
@@ -31,3 +31,8 @@ def test_scans_prune_columns_and_push_filters(spark, data_root):
 def test_bands_need_no_expand(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     assert "Expand" not in _plan(stats.time_bands(spark, base))
+
+
+def test_report_revisions_hold_no_lists_and_use_all_partitions(spark, data_root):
+    plan = _plan(revisions.daily_report_revisions_job(spark, os.path.join(data_root, "sf0.001")))
+    assert "ObjectHashAggregate" not in plan and "REPARTITION_BY_NUM" in plan
