@@ -6,7 +6,8 @@ uniform over the vocabulary.
 
 Occurrences are spread over buckets by the predicted word, those of frequent
 words by word and context.  A bucket therefore holds all it needs to seat its
-customers but the totals of its contexts and of frequent words.  After each
+customers but the totals of its contexts and of frequent words.  It is merged
+into distinct (word, context) pairs once, and sweeps read only these.  After each
 sweep the contexts' totals are added up in shares, which are dealt by context,
 and sent back to the buckets that use them, so no machine holds all contexts.
 """
@@ -23,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionkit.llm.common import documents, materialized, slices
@@ -41,11 +42,18 @@ END = b""  # no word is empty; also what precedes the first word of a text
 #: What buckets and shares send each other: packed totals of contexts, or with share -1 what a bucket keeps.
 MAIL = "bucket long, sweep int, share int, contexts binary, data binary"
 SUM = "sums array<struct<i: long, value: double>>"
+#: How many packed columns tell a merged bucket's pairs, at its beginning, and its occurrences, at its end.
+PAIRS, OCCURRENCES = 5, 5
+
+
+def split(texts: pa.Array) -> pa.ListArray:
+    """Lower-cased words of each text, and empty pieces where it begins or ends with a blank."""
+    return pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
 
 
 def tokens(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """Distinct tokens, token numbers laid end to end, and tokens per text (end included)."""
-    words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = split(texts)
     sizes = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
     coded = words.flatten().dictionary_encode()
     order = pc.sort_indices(coded.dictionary)  # names in order pack better
@@ -128,36 +136,59 @@ def _unpack_names(packed: list[bytes]) -> tuple[list[bytes], list[np.ndarray]]:
     return [n[:-1] for n in coded.dictionary.to_pylist()], np.split(coded.indices.to_numpy().astype(np.int64), cuts)
 
 
+def _merge(blocks: list[dict], model: Model) -> list[bytes]:
+    """One bucket's blocks as numbers: its distinct (word, context) pairs, names of contexts by share, occurrences by pair.
+
+    This is done once, so a sweep sees neither words nor single occurrences.
+    """
+    blocks = sorted(blocks, key=lambda b: b["first_row"])  # the same numbers whatever order blocks arrive in
+    words, own_words = _unpack_names([b["words"] for b in blocks])
+    known_as = np.array([model.frequent.get(w, -1) for w in words], np.int64)
+    del words
+    contexts, own_contexts = _unpack_names([b["contexts"] for b in blocks])
+    share = np.fromiter(map(zlib.crc32, contexts), np.int64, len(contexts)) % model.buckets
+    dealt, cuts = _by_share(share, model.buckets)
+    names = [_pack_names([contexts[i] for i in dealt[cuts[k]:cuts[k + 1]].tolist()]) for k in np.flatnonzero(np.diff(cuts))]
+    del contexts
+    ends = np.cumsum([b["n"] for b in blocks])
+    keys, (doc, times) = np.empty(ends[-1], np.int64), np.empty((2, ends[-1]), np.int32)
+    for b, own, before, end in zip(blocks, own_words, own_contexts, ends):
+        n, part = b["n"], slice(end - b["n"], end)
+        per, ctx, doc[part], times[part] = np.split(_unpack(b["data"], "<i4"), np.cumsum([len(own), n, n]))
+        keys[part] = (np.repeat(own, per) << 32) + before[ctx]
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    pairs = keys[first]
+    del keys
+    doc, times = doc[order], times[order]
+    count = np.add.reduceat(times * (doc & 1), first, dtype=np.int64)
+    block = np.searchsorted(ends, order, side="right").astype(np.int32)
+    del order
+    uses = np.diff(first, append=len(doc))
+    return [_pack(known_as), _pack(share), _pack(np.bincount(pairs >> 32, minlength=len(known_as))), _pack(pairs & 0xFFFFFFFF), _pack(count),
+            *names, _pack(np.array([b["first_row"] for b in blocks])), _pack(uses), _pack(block, "<i4"), _pack(doc >> 1, "<i4"), _pack(times, "<i4")]
+
+
+def _by_share(share: np.ndarray, shares: int) -> tuple[np.ndarray, np.ndarray]:
+    """Contexts ordered by the share that adds up their totals, and where each share begins."""
+    order = np.argsort(share, kind="stable")
+    return order, np.searchsorted(share[order], np.arange(shares + 1))
+
+
 class Bucket:
-    """The occurrences of one bucket: distinct (word, context) pairs and who uses them."""
-
-    def __init__(self, number: int, blocks: list[dict], model: Model):
-        self.number, self.model = number, model
-        self.blocks = np.array([b["first_row"] for b in blocks], np.int64)
-        words, own_words = _unpack_names([b["words"] for b in blocks])
-        self.contexts, own_contexts = _unpack_names([b["contexts"] for b in blocks])
-        parts = []
-        for b, own, before in zip(blocks, own_words, own_contexts):
-            n = b["n"]
-            per, ctx, doc, times = np.split(_unpack(b["data"], "<i4"), np.cumsum([len(own), n, n]))
-            parts.append(((np.repeat(own, per) << 32) + before[ctx], b["first_row"] + (doc >> 1).astype(np.int64), doc & 1, times))
-        keys, self.rows, learn, self.times = (np.concatenate(x) for x in zip(*parts))
-        pairs, self.pair = np.unique(keys, return_inverse=True)
-        self.word, self.context = pairs >> 32, pairs & 0xFFFFFFFF
-        self.count = np.bincount(self.pair, self.times * learn, len(pairs)).astype(np.int64)
-        #: Contexts ordered by the share that adds up their totals, and where each share begins.
-        share = np.fromiter(map(zlib.crc32, self.contexts), np.int64, len(self.contexts)) % model.buckets
-        self.dealt = np.argsort(share, kind="stable")
-        self.cuts = np.searchsorted(share[self.dealt], np.arange(model.buckets + 1))
+    """The distinct (word, context) pairs of one bucket and, for scores, who uses them."""
+
+    def __init__(self, number: int, parts: list[bytes], model: Model):
+        self.number, self.model, self.parts = number, model, parts
         #: Number of the frequent word, or -1.
-        self.known_as = np.array([model.frequent.get(w, -1) for w in words], np.int64)
-        self.rare = self.known_as < 0
-        self.word_count = np.bincount(self.word, self.count, len(words))
-        self.word_count[~self.rare] = model.frequent_counts[self.known_as[~self.rare]]
+        self.known_as, share, per, self.context, self.count = map(_unpack, parts[:PAIRS])
+        self.n_contexts, self.word, self.rare = len(share), np.repeat(np.arange(len(per)), per), self.known_as < 0
+        self.dealt, self.cuts = _by_share(share, model.buckets)
 
     def seating(self, mail: list[dict]) -> Seating:
         """One earlier sweep, from what this bucket kept of it and the totals it got back."""
-        totals = np.zeros((2, len(self.contexts)))
+        totals = np.zeros((2, self.n_contexts))
         for m in mail:
             data = _unpack(m["data"])
             if m["share"] < 0:
@@ -189,11 +220,10 @@ class Bucket:
         sums = [{"i": -1, "value": float(customers.sum())}, {"i": -2, "value": float(root.sum())}]
         sums += [{"i": i, "value": v} for i, v in zip(self.known_as[own].tolist(), customers[own].tolist())]
         mail = [{"share": -1, "contexts": None, "data": _pack(np.concatenate([tables, root])), "sums": sums}]
-        totals = np.stack([np.bincount(self.context, x, len(self.contexts)) for x in (tables, self.count)])
-        for share in np.flatnonzero(np.diff(self.cuts)).tolist():
+        totals = np.stack([np.bincount(self.context, x, self.n_contexts) for x in (tables, self.count)])
+        for share, names in zip(np.flatnonzero(np.diff(self.cuts)).tolist(), self.parts[PAIRS:]):
             some = self.dealt[self.cuts[share]:self.cuts[share + 1]]
-            mail.append({"share": share, "contexts": _pack_names([self.contexts[i] for i in some.tolist()]),
-                         "data": _pack(totals[:, some]), "sums": []})
+            mail.append({"share": share, "contexts": names, "data": _pack(totals[:, some]), "sums": []})
         return pa.Table.from_pylist([{"bucket": self.number, "sweep": number} | m for m in mail], pa.schema([
             ("bucket", pa.int64()), ("sweep", pa.int32()), ("share", pa.int32()), ("contexts", pa.binary()), ("data", pa.binary()),
             ("sums", pa.list_(pa.struct([("i", pa.int64()), ("value", pa.float64())])))]))
@@ -204,20 +234,30 @@ class Bucket:
         for s, sweep in zip(seatings, m.sweeps[-len(seatings):]):
             total += ((self.count - m.discount * s.tables + (m.strength + m.discount * s.context_tables[self.context]) * self.parent(s, sweep))
                       / (m.strength + s.context_counts[self.context]))
-        score = np.log10(total / len(seatings))[self.pair] * self.times
-        seen = self.word_count[self.word][self.pair]
-        base = np.log10((seen + 1) / (m.train_tokens + m.vocabulary + 1)) * self.times
-        rows, of = np.unique(self.rows, return_inverse=True)
-        sums = np.zeros(len(rows), SUMS)
-        for name, values in (("tokens", self.times), ("known", self.times * (seen > 0)), ("base", base), ("score", score)):
-            sums[name] = np.bincount(of, values)
-        cuts = np.append(np.searchsorted(rows, self.blocks), len(rows))
+        known = np.bincount(self.word, self.count, len(self.rare))
+        known[~self.rare] = m.frequent_counts[self.known_as[~self.rare]]
+        known = known[self.word]
+        base = np.log10((known + 1) / (m.train_tokens + m.vocabulary + 1))
+        blocks, uses = map(_unpack, self.parts[-OCCURRENCES:-3])
+        block, doc, times = (_unpack(p, "<i4") for p in self.parts[-3:])
+        texts = (block.astype(np.int64) << 32) + doc
+        del block, doc
+        order = np.argsort(texts, kind="stable")
+        texts, times, pair = texts[order], times[order], np.repeat(np.arange(len(uses), dtype=np.int32), uses)[order]
+        del order
+        first = np.flatnonzero(np.diff(texts, prepend=-1))
+        texts = texts[first]
+        sums = np.zeros(len(texts), SUMS)
+        sums["row"] = texts & 0xFFFFFFFF
+        sums["tokens"] = np.add.reduceat(times, first)
+        for name, values in (("known", known > 0), ("base", base), ("score", np.log10(total / len(seatings)))):
+            sums[name] = np.add.reduceat(values[pair] * times, first)
+        cuts = np.searchsorted(texts, np.arange(len(blocks) + 1) << 32)
         found = []
-        for first, i, j in zip(self.blocks.tolist(), cuts[:-1], cuts[1:]):
-            sums["row"][i:j] = rows[i:j] - first
+        for row, i, j in zip(blocks.tolist(), cuts[:-1], cuts[1:]):
             # one field after another, which packs better than row by row
             packed = b"".join(np.ascontiguousarray(sums[name][i:j]).tobytes() for name in SUMS.names)
-            found.append({"first_row": first, "n": int(j - i), "data": zstandard.compress(packed, 1)})
+            found.append({"first_row": row, "n": int(j - i), "data": zstandard.compress(packed, 1)})
         return pa.Table.from_pylist(found, pa.schema([("first_row", pa.int64()), ("n", pa.int64()), ("data", pa.binary())]))
 
 
@@ -237,57 +277,79 @@ def _add_up(parts: pa.Table) -> pa.Table:
                      "score": np.bincount(of, score)})
 
 
-def _vocabulary(rows: DataFrame, seed: int) -> Model:
-    """Counts every word of the training texts; only frequent ones reach the driver."""
+def _vocabulary(rows: DataFrame, texts: int, seed: int) -> Model:
+    """Counts every word of the training texts, of which there are ``texts``; only frequent ones reach the driver."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", BLOCK_BYTES):
             learn = batch.filter(batch["learn"])
             if learn.num_rows:
-                distinct, place, _ = tokens(learn["text"])
-                n = np.bincount(place, minlength=len(distinct))
-                yield pa.RecordBatch.from_pydict({"word": pa.array(distinct, pa.binary()).filter(pa.array(n > 0)), "n": n[n > 0]})
-
-    words = materialized(rows.select("learn", "text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    v, n = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
+                words = split(learn["text"]).flatten().value_counts()
+                real = pc.not_equal(words.field("values"), "")  # blanks at an edge of a text leave empty pieces
+                word, n = (words.field(i).filter(real) for i in ("values", "counts"))
+                yield pa.RecordBatch.from_pydict({"word": pa.concat_arrays([word.cast(pa.binary()), pa.array([END])]),
+                                                  "n": pa.concat_arrays([n, pa.array([learn.num_rows])])})
+
+    total = Observation()
+    # a text has one token at least, so this leaves out no frequent word before all tokens are counted
+    words = materialized(rows.select("learn", "text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+                         .observe(total, F.count(F.lit(1)).alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"))
+                         .where(F.col("n") >= max(2, texts * FREQUENT)))
+    v, n = total.get["words"], total.get["tokens"]
     top = sorted((bytes(r.word), r.n) for r in words.where(F.col("n") >= max(2, n * FREQUENT)).collect())
     return Model(n, v, {w: i for i, (w, _) in enumerate(top)}, np.array([c for _, c in top], np.int64), seed)
 
 
-def _spread(rows: DataFrame, model: Model) -> DataFrame:
-    """All token occurrences, dealt by bucket: packed blocks of (word, context, text, times)."""
+def deal(batch: pa.RecordBatch, model: Model) -> pa.RecordBatch:
+    """The token occurrences of some texts, packed for each bucket: (word, context, text, times)."""
     frequent, buckets = model.frequent, model.buckets
+    distinct, place, sizes = tokens(batch["text"])
+    own = np.array([frequent.get(w, -1) for w in distinct], np.int64)
+    keys = place * len(distinct)
+    keys[0] += len(distinct) - 1  # a text begins after the end of another
+    keys[1:] += place[:-1]
+    del place
+    keys *= len(sizes)
+    keys += np.repeat(np.arange(len(sizes)), sizes)
+    keys.sort()
+    at = np.flatnonzero(np.diff(keys, prepend=-1))
+    times, keys = np.diff(at, append=len(keys)).astype(np.int32), keys[at]
+    keys, doc = np.divmod(keys, len(sizes))
+    doc = (doc * 2 + batch["learn"].to_numpy(zero_copy_only=False)[doc]).astype(np.int32)
+    word, context = (x.astype(np.int32) for x in np.divmod(keys, len(distinct)))
+    del keys, at
+    mark = np.fromiter(map(zlib.crc32, distinct), np.int64, len(distinct))
+    to = np.where(own[word] < 0, mark[word], mark[word] + (mark[context] * 2654435761 >> 16)) % buckets
+    order = np.argsort(to, kind="stable")
+    cuts = np.searchsorted(to[order], np.arange(buckets + 1))
+    del to
+    first = batch["row"][0].as_py()  # row numbers are consecutive within a batch
+    found = []
+    for b in np.flatnonzero(np.diff(cuts)).tolist():
+        part = order[cuts[b]:cuts[b + 1]]
+        names, per = np.unique(word[part], return_counts=True)
+        earlier, ctx = np.unique(context[part], return_inverse=True)
+        found.append({"bucket": b, "first_row": first, "n": len(part),
+                      "words": _pack_names([distinct[i] for i in names.tolist()]),
+                      "contexts": _pack_names([distinct[i] for i in earlier.tolist()]),
+                      "data": _pack(np.concatenate([per, ctx, doc[part], times[part]]), "<i4")})
+    return pa.RecordBatch.from_pylist(found, pa.schema([
+        ("bucket", pa.int64()), ("first_row", pa.int64()), ("n", pa.int64()), ("words", pa.binary()), ("contexts", pa.binary()), ("data", pa.binary())]))
+
 
+def _spread(rows: DataFrame, model: Model) -> DataFrame:
+    """All token occurrences, dealt by bucket and merged there: a row per bucket."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", BLOCK_BYTES):
-            distinct, place, sizes = tokens(batch["text"])
-            own = np.array([frequent.get(w, -1) for w in distinct], np.int64)
-            before = np.concatenate(([len(distinct) - 1], place[:-1]))  # a text begins after the end of another
-            doc = np.repeat(np.arange(len(sizes)), sizes)
-            keys, times = np.unique((place * len(distinct) + before) * len(sizes) + doc, return_counts=True)
-            keys, doc = np.divmod(keys, len(sizes))
-            word, context = np.divmod(keys, len(distinct))
-            doc = doc * 2 + batch["learn"].to_numpy(zero_copy_only=False)[doc]
-            mark = np.fromiter(map(zlib.crc32, distinct), np.int64, len(distinct))
-            to = np.where(own[word] < 0, mark[word], mark[word] + (mark[context] * 2654435761 >> 16)) % buckets
-            order = np.argsort(to, kind="stable")
-            word, context, doc, times, to = (x[order] for x in (word, context, doc, times, to))
-            cuts = np.searchsorted(to, np.arange(buckets + 1))
-            first = batch["row"][0].as_py()  # row numbers are consecutive within a batch
-            found = []
-            for b in np.flatnonzero(np.diff(cuts)).tolist():
-                part = slice(cuts[b], cuts[b + 1])
-                names, per = np.unique(word[part], return_counts=True)
-                earlier, ctx = np.unique(context[part], return_inverse=True)
-                found.append({"bucket": b, "first_row": first, "n": len(word[part]),
-                              "words": _pack_names([distinct[i] for i in names.tolist()]),
-                              "contexts": _pack_names([distinct[i] for i in earlier.tolist()]),
-                              "data": _pack(np.concatenate([per, ctx, doc[part], times[part]]), "<i4")})
-            yield pa.RecordBatch.from_pylist(found, pa.schema([
-                ("bucket", pa.int64()), ("first_row", pa.int64()), ("n", pa.int64()), ("words", pa.binary()), ("contexts", pa.binary()), ("data", pa.binary())]))
+        return (deal(batch, model) for batch in slices(batches, "text", BLOCK_BYTES))
+
+    @F.arrow_udf("array<binary>")
+    def merge(blocks: pa.Array) -> list[bytes]:
+        return _merge(blocks[0].as_py(), model)
 
     dealt = (rows.mapInArrow(send, "bucket long, first_row long, n long, words binary, contexts binary, data binary")
-             .repartition(buckets, "bucket").sortWithinPartitions("bucket"))
-    # an adaptive plan forgets how its result is dealt, and each sweep would move all occurrences again
+             .repartition(model.buckets, "bucket").groupBy("bucket").agg(F.collect_list(F.struct("first_row", "n", "words", "contexts", "data")).alias("blocks"))
+             .select("bucket", merge("blocks").over(Window.partitionBy("bucket")).alias("parts")))
+    # Spark knows how rows are dealt after a window function, but not after other Python functions or an adaptive
+    # plan; each sweep would then move all occurrences again
     conf = rows.sparkSession.conf
     adaptive = conf.get("spark.sql.adaptive.enabled")
     conf.set("spark.sql.adaptive.enabled", "false")
@@ -299,9 +361,8 @@ def _spread(rows: DataFrame, model: Model) -> DataFrame:
 
 def _each_bucket(spread: DataFrame, mail: DataFrame, model: Model, use, schema: str) -> DataFrame:
     """``use`` of each bucket and its seatings in the sweeps that ``mail`` is about."""
-    def run(key: tuple[pa.Scalar], blocks: pa.Table, mail: pa.Table) -> pa.Table:
-        # the same seating whatever order blocks arrive in
-        bucket = Bucket(key[0].as_py(), sorted(blocks.to_pylist(), key=lambda b: b["first_row"]), model)
+    def run(key: tuple[pa.Scalar], merged: pa.Table, mail: pa.Table) -> pa.Table:
+        bucket = Bucket(key[0].as_py(), merged["parts"][0].as_py(), model)
         sweeps: dict[int, list[dict]] = {}
         for m in mail.to_pylist():
             sweeps.setdefault(m["sweep"], []).append(m)
@@ -322,7 +383,8 @@ def _add_contexts(mail: pa.Table) -> pa.Table:
 
 def _sweep(spread: DataFrame, last: DataFrame, model: Model) -> DataFrame:
     """Seat all customers once more, record the parent's totals and return the buckets' mail."""
-    sent = materialized(_each_bucket(spread, last, model, lambda b, seatings: b.sweep(seatings[-1] if seatings else None), f"{MAIL}, {SUM}"))
+    pairs = spread.select("bucket", F.slice("parts", F.lit(1), F.size("parts") - OCCURRENCES).alias("parts"))
+    sent = materialized(_each_bucket(pairs, last, model, lambda b, seatings: b.sweep(seatings[-1] if seatings else None), f"{MAIL}, {SUM}"))
     rows = sent.select(F.explode("sums").alias("s")).groupBy("s.i").agg(F.sum("s.value").alias("value")).collect()  # a row per frequent word
     sums = {r.i: r.value for r in rows}
     customers = np.array([sums.get(i, 0.0) for i in range(len(model.frequent))])
@@ -349,9 +411,9 @@ def score_texts(docs: DataFrame, learn: Column, sweeps: int = 4, burn_in: int =
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("text").cast("string").alias("text"),
                        F.coalesce(learn, F.lit(False)).alias("learn"))
-    model = _vocabulary(rows, seed)
-    size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    model.buckets = max(1, math.ceil(size / 6 / BUCKET))
+    size, texts = rows.agg(F.sum(F.octet_length("text")), F.count_if("learn")).first()
+    model = _vocabulary(rows, texts, seed)
+    model.buckets = max(1, math.ceil((size or 0) / 6 / BUCKET))
     spread, mail = _spread(rows, model), [docs.sparkSession.createDataFrame([], MAIL)]
     for _ in range(sweeps):
         mail.append(_sweep(spread, mail[-1], model))

@@ -6,9 +6,11 @@ import collections
 import hashlib
 import itertools
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -261,6 +263,20 @@ def test_every_preceding_word_is_a_context_of_its_own(spark):
     assert score[400] > score[401] + 1  # b7 always follows a7, and b8 never does
 
 
+def test_dealing_occurrences_takes_little_memory_per_token():
+    rng = np.random.default_rng(0)  # made-up texts of 500 words each
+    texts = [" ".join(f"w{i}" for i in rng.integers(0, 20_000, 500).tolist()) for _ in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"row": pa.array(range(1000)), "text": pa.array(texts), "learn": pa.array([True] * 1000)})
+    model = language_model.Model(501_000, 20_001, {}, np.array([], np.int64), 0, buckets=4)
+    tracemalloc.start()
+    try:
+        dealt = language_model.deal(batch, model)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert dealt.num_rows == 4 and most < 75 * 501_000
+
+
 @pytest.mark.parametrize("customers, opening, discount", [(41, 30, 0.7), (200, 300, 0.8), (2000, 1, 0.8), (2000, 30, 0.8), (2000, 300, 0.8)])
 def test_table_counts_have_their_exact_mean(customers, opening, discount):
     ways = np.full(customers + 1, -np.inf)
