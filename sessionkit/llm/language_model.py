@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionkit.llm.common import documents, materialized, slices
@@ -289,13 +289,12 @@ def _vocabulary(rows: DataFrame, texts: int, seed: int) -> Model:
                 yield pa.RecordBatch.from_pydict({"word": pa.concat_arrays([word.cast(pa.binary()), pa.array([END])]),
                                                   "n": pa.concat_arrays([n, pa.array([learn.num_rows])])})
 
-    total = Observation()
-    # a text has one token at least, so this leaves out no frequent word before all tokens are counted
-    words = materialized(rows.select("learn", "text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-                         .observe(total, F.count(F.lit(1)).alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"))
-                         .where(F.col("n") >= max(2, texts * FREQUENT)))
-    v, n = total.get["words"], total.get["tokens"]
-    top = sorted((bytes(r.word), r.n) for r in words.where(F.col("n") >= max(2, n * FREQUENT)).collect())
+    words = rows.select("learn", "text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    # a text has one token at least, so no frequent word is among those that are only added up, without their names
+    named = F.when(F.col("n") >= max(2, texts * FREQUENT), F.col("word"))
+    words = materialized(words.groupBy(named.alias("word")).agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("n")))
+    v, n = words.agg(F.coalesce(F.sum("words"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    top = sorted((bytes(r.word), r.n) for r in words.where(F.col("word").isNotNull() & (F.col("n") >= max(2, n * FREQUENT))).collect())
     return Model(n, v, {w: i for i, (w, _) in enumerate(top)}, np.array([c for _, c in top], np.int64), seed)
 
 
