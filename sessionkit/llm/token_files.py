@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -25,15 +24,9 @@ END_ID = 1
 #: One entry per document in a file's footer.
 DOCS = np.dtype([("id", "<i8"), ("known", "u1"), ("blocks", "<u4"), ("ids", "<u8")])
 #: Words encoded at a time, and ids packed or unpacked at a time; both bound a task's memory.
-WORDS, IDS = 5_000, 1 << 18
-#: Text bytes encoded at a time, and words whose ids a worker remembers before it starts afresh.
-TEXT_BYTES, REMEMBERED = 8 << 20, 600_000
-
-
-@lru_cache(maxsize=1)
-def _loaded(tokenizer_file: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """The tokenizer and the words it has encoded, kept for the later tasks of a worker."""
-    return Tokenizer.from_file(tokenizer_file), {}
+WORDS, IDS = 1_000, 1 << 18
+#: Text bytes encoded at a time, and bytes of words whose ids a worker remembers.
+TEXT_BYTES, REMEMBERED = 8 << 20, 24 << 20
 
 
 #: Splits that drop white space, and normalizers that treat the text on either side of it alone.
@@ -50,11 +43,54 @@ def _word_by_word(tokenizer: Tokenizer) -> bool:
     drops = first.get("type") in ("Whitespace", "WhitespaceSplit") or first == {
         "type": "Split", "pattern": {"Regex": DROPS_BLANKS}, "behavior": "Removed", "invert": True}
     return (drops and all(n in APART for n in norm.get("normalizers", [norm])) and not settings["truncation"] and not settings["padding"]
-            and not any(re.search(r"\s", t["content"]) for t in settings["added_tokens"]))
+            and not any(t["rstrip"] or re.search(r"\s", t["content"]) for t in settings["added_tokens"]))
+
+
+class WordIds:
+    """The ids of single words, which it remembers.
+
+    When they take more than ``REMEMBERED`` bytes, it keeps the words of the last call, which include the frequent ones.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        # no word holds a line feed, so as a token of its own it shows where the ids of each word end
+        self.tokenizer = Tokenizer.from_str(tokenizer.to_str())
+        self.tokenizer.add_special_tokens(["\n"])
+        self.end = self.tokenizer.token_to_id("\n")
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
+
+    def of(self, words: pa.Array) -> pa.Array:
+        """The list of ids of each of the distinct ``words``."""
+        words = words.cast(pa.large_string())
+        place = pc.index_in(words, value_set=self.words)
+        new = words.filter(place.is_null())
+        place = pc.replace_with_mask(place, place.is_null(), pa.array(len(self.words) + np.arange(len(new)), pa.int32()))
+        every = pa.concat_arrays([self.ids, *self._encoded(new)])
+        ids = every.take(place)
+        if self.words.nbytes + new.nbytes > REMEMBERED:
+            self.words, self.ids = words, ids
+        else:
+            self.words, self.ids = pa.concat_arrays([self.words, new]), every
+        return ids
+
+    def _encoded(self, words: pa.Array) -> Iterator[pa.Array]:
+        """The lists of ids of ``words``, many words to an array."""
+        for at in range(0, len(words), WORDS):
+            lines = "\n".join([*words.slice(at, WORDS).to_pylist(), ""])
+            ids = np.array(self.tokenizer.encode_batch_fast([lines], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(ids == self.end)
+            yield pa.LargeListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
+
+@lru_cache(maxsize=1)
+def _loaded(tokenizer_file: str) -> tuple[Tokenizer, WordIds | None]:
+    """The tokenizer and, if it encodes word by word, its words, kept for the later tasks of a worker."""
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    return tokenizer, WordIds(tokenizer) if _word_by_word(tokenizer) else None
 
 
 def encode_texts(texts: pa.Array, tokenizer: Tokenizer, end_id: int = END_ID,
-                 known: dict[str, bytes] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+                 known: WordIds | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Token ids of each text with ``end_id`` appended, as (ids laid end to end, ids per text) chunks.
 
     If the tokenizer drops white space and never joins text across it, each
@@ -63,22 +99,16 @@ def encode_texts(texts: pa.Array, tokenizer: Tokenizer, end_id: int = END_ID,
     """
     texts = pc.fill_null(texts, "")
     if _word_by_word(tokenizer):
-        known, words = {} if known is None else known, pc.ascii_split_whitespace(texts)
+        words = pc.ascii_split_whitespace(texts)
+        counts = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
+        coded = words.flatten().dictionary_encode()
+        found = (known or WordIds(tokenizer)).of(coded.dictionary)
     else:
-        known, words = {}, pa.ListArray.from_arrays(pa.array(range(len(texts) + 1), pa.int32()), texts)
-    counts = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
-    coded = words.flatten().dictionary_encode()
-    distinct = coded.dictionary.to_pylist()
-    if len(known) > REMEMBERED:
-        known.clear()
-    new = [word for word in distinct if word not in known]
-    for at in range(0, len(new), WORDS):
-        some = new[at:at + WORDS]
-        coded_ids = (array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(some, add_special_tokens=False))
-        known.update(zip(some, coded_ids))
-    found = [known[word] for word in distinct]
-    size = np.append(np.fromiter(map(len, found), np.int64, len(found)) // 4, 1)
-    ids = np.append(np.frombuffer(b"".join(found), np.uint32), np.uint32(end_id))
+        counts, coded = np.ones(len(texts), np.int64), texts.dictionary_encode()
+        found = pa.array([np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+                          for text in coded.dictionary.to_pylist()], pa.large_list(pa.uint32()))
+    size = np.append(pc.list_value_length(found).to_numpy(zero_copy_only=False), 1)
+    ids = np.append(found.flatten().to_numpy(), np.uint32(end_id))
     first = np.cumsum(size) - size
     place = coded.indices.to_numpy()
     ends = np.cumsum(counts)

@@ -177,6 +177,19 @@ def test_texts_are_encoded_as_written(name):
     assert np.concatenate([per for _, per in chunks]).tolist() == [len(e) for e in expected]
 
 
+def test_words_in_use_are_encoded_once(monkeypatch):
+    tokenizer, encoded = token_files.Tokenizer.from_file(token_files.default_tokenizer()), []
+    known = token_files.WordIds(tokenizer)
+    encode = known._encoded
+    monkeypatch.setattr(known, "_encoded", lambda words: encoded.extend(words.to_pylist()) or encode(words))
+    monkeypatch.setattr(token_files, "REMEMBERED", 10)
+    for n in range(4):
+        text = f"Often used, new{n}\n a<|endoftext|>b \u00a0 T\u0308"
+        ids = [i for some, _ in token_files.encode_texts(token_files.pa.array([text]), tokenizer, known=known) for i in some.tolist()]
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids + [1]
+    assert sorted(encoded) == sorted({*text.split(" ")[:2], "new0", "new1", "new2", "new3", "a<|endoftext|>b", "\u00a0", "T\u0308"})
+
+
 def test_shards_are_exact_and_complete(docs):
     rows = sharding.shuffled_shards(docs, 4, bin_rows=2).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(_texts())))
